@@ -13,7 +13,11 @@ from pyspark.sql import functions as F
 # Report time text: yyyy-MM-ddTHH:mm:ss and nothing else.
 REPORT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
-EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def epoch_ntz() -> Column:
+    """1970-01-01 00:00 as a TIMESTAMP_NTZ."""
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def report_time(date_text: Column) -> Column:
@@ -28,12 +32,12 @@ def hour_index(ts: Column) -> Column:
 
 def hour_from_index(idx: Column) -> Column:
     """The TIMESTAMP_NTZ at the start of an hour index."""
-    return F.timestamp_add("HOUR", idx, EPOCH_NTZ)
+    return F.timestamp_add("HOUR", idx, epoch_ntz())
 
 
 def epoch_micros_ntz(ts: Column) -> Column:
     """Microseconds since the epoch of a UTC TIMESTAMP_NTZ."""
-    return F.timestamp_diff("MICROSECOND", EPOCH_NTZ, ts)
+    return F.timestamp_diff("MICROSECOND", epoch_ntz(), ts)
 
 
 def epoch_micros_instant(ts: Column) -> Column:

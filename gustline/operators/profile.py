@@ -110,7 +110,8 @@ def year_histogram(df: DataFrame, columns=("begin_year", "end_year"), bins: int
         width = (F.col("hi") - F.col("lo")) / bins
         binned = (
             df.where(v.isNotNull()).select(v.alias("x")).crossJoin(F.broadcast(bounds))
-            .select(F.least(F.floor((F.col("x") - F.col("lo")) / width).cast("int") + 1, F.lit(bins)).alias("bin"))
+            .select(F.least(F.floor((F.col("x") - F.col("lo")) * bins / (F.col("hi") - F.col("lo"))).cast("int") + 1,
+                            F.lit(bins)).alias("bin"))
             .groupBy("bin").agg(F.count("*").alias("station_count"))
         )
         grid = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin")).crossJoin(bounds).select(
