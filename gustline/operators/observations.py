@@ -101,13 +101,16 @@ def decode_field(reports: DataFrame, measurement: str) -> DataFrame:
     return reports.select("source_file", "line_no", *_measurement(measurement))
 
 
-def bronze(reports: DataFrame) -> DataFrame:
-    """Parsed, sentinel-free, unit-converted rows; one per input row, none dropped."""
+def bronze(reports: DataFrame, carry=()) -> DataFrame:
+    """Parsed, sentinel-free, unit-converted rows; one per input row, none dropped.
+
+    ``carry`` names input columns passed through unchanged after the layer columns.
+    """
     require_core(reports)
     ts = report_time(F.col("date"))
     return reports.select(
         F.col("station").alias("station_id"), ts.alias("obs_ts"), F.year(ts).alias("year"),
-        "report_type", *decoded_columns(),
+        "report_type", *decoded_columns(), *[F.col(c) for c in carry],
     )
 
 

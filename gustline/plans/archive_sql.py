@@ -137,16 +137,23 @@ DECODE_VISIBILITY_SQL = f"SELECT source_file, line_no, {VISIBILITY_COLUMNS} FROM
 DECODE_CEILING_SQL = f"SELECT source_file, line_no, {CEILING_COLUMNS} FROM observations"
 DECODE_PRESSURE_SQL = f"SELECT source_file, line_no, {PRESSURE_COLUMNS} FROM observations"
 
-BRONZE_SQL = f"""
+def bronze_sql(reports_sql: str) -> str:
+    """Bronze over any set of raw report rows."""
+    return f"""
 SELECT station AS station_id, obs_ts, CAST(year(obs_ts) AS INTEGER) AS year, report_type,
   {WIND_COLUMNS}, {TEMPERATURE_COLUMNS}, {DEW_POINT_COLUMNS}, {VISIBILITY_COLUMNS}, {CEILING_COLUMNS},
   {PRESSURE_COLUMNS}
-FROM (SELECT *, {OBS_TS} AS obs_ts FROM ({SCAN_OBSERVATIONS_SQL}) s) o
+FROM (SELECT *, {OBS_TS} AS obs_ts FROM ({reports_sql}) s) o
 """
 
+
+BRONZE_SQL = bronze_sql(SCAN_OBSERVATIONS_SQL)
+
 VALID = "('0', '1', '4', '5')"
 
-SILVER_SQL = f"""
+def silver_sql(bronze_sql: str) -> str:
+    """Silver over any bronze row set."""
+    return f"""
 SELECT b.station_id, b.obs_ts, b.year, b.report_type,
   CASE WHEN wind_direction_qc IN {VALID} AND wind_direction_deg BETWEEN 1 AND 360 THEN wind_direction_deg END
     AS wind_direction_deg, wind_direction_qc, wind_type,
@@ -162,10 +169,13 @@ SELECT b.station_id, b.obs_ts, b.year, b.report_type,
   CASE WHEN pressure_qc IN {VALID} AND sea_level_pressure_hpa BETWEEN 860 AND 1090 THEN sea_level_pressure_hpa END
     AS sea_level_pressure_hpa, pressure_qc,
   m.station_name, m.state, m.latitude, m.longitude, m.elevation_m
-FROM ({BRONZE_SQL}) b JOIN ({STATION_MASTER_SQL}) m ON b.station_id = m.station_id
+FROM ({bronze_sql}) b JOIN ({STATION_MASTER_SQL}) m ON b.station_id = m.station_id
 WHERE b.obs_ts IS NOT NULL
 """
 
+
+SILVER_SQL = silver_sql(BRONZE_SQL)
+
 # (measurement, flag column, accepted flags, range condition on v)
 QUALITY_RULES = (
     ("wind_direction_deg", "wind_direction_qc", VALID, "v BETWEEN 1 AND 360"),

@@ -3,8 +3,11 @@
 from gustline.plans.archive_sql import OBS_TS, SILVER_SQL
 from gustline.plans.stations_sql import LOADED_STATIONS_SQL, STATION_MASTER_SQL
 
-STATION_HOURLY_SQL = f"""
-WITH u AS (SELECT * FROM ({SILVER_SQL}) s WHERE wind_speed_ms IS NOT NULL),
+
+def station_hourly_sql(silver: str) -> str:
+    """Station hours over any silver row set."""
+    return f"""
+WITH u AS (SELECT * FROM ({silver}) s WHERE wind_speed_ms IS NOT NULL),
 agg AS (
   SELECT station_id, date_trunc('hour', obs_ts) AS hour_ts, state, count(*) AS n_obs,
     avg(wind_speed_ms) AS wind_speed_ms, max(wind_speed_ms) AS max_wind_speed_ms,
@@ -22,6 +25,9 @@ SELECT station_id, hour_ts, state, n_obs, wind_speed_ms, max_wind_speed_ms,
 FROM agg
 """
 
+
+STATION_HOURLY_SQL = station_hourly_sql(SILVER_SQL)
+
 HOURLY_GRID_SQL = f"""
 WITH h AS ({STATION_HOURLY_SQL}),
 span AS (SELECT station_id, min(hour_ts) AS lo, max(hour_ts) AS hi FROM h GROUP BY station_id),
