@@ -28,11 +28,13 @@ def scope_funnel(stations: DataFrame) -> DataFrame:
 
 
 def master_reconcile(funnel: DataFrame, master: DataFrame) -> DataFrame:
-    """Compare the funnel's final count with the composed master's row count."""
+    """Compare the funnel's final count with the composed master's row count (one row)."""
     stepwise = funnel.where(F.col("step") == "final_station_master").select(
-        F.col("station_count").alias("stepwise_count"))
-    composed = master.agg(F.count("*").alias("composed_count"))
-    return stepwise.crossJoin(composed).select(
+        F.col("station_count").alias("stepwise_count"), F.lit(None).cast("long").alias("composed_count"))
+    composed = master.agg(F.lit(None).cast("long").alias("stepwise_count"), F.count("*").alias("composed_count"))
+    both = stepwise.unionByName(composed).agg(
+        F.max("stepwise_count").alias("stepwise_count"), F.max("composed_count").alias("composed_count"))
+    return both.select(
         "stepwise_count", "composed_count",
         (F.col("stepwise_count") == F.col("composed_count")).alias("counts_match"),
     )
@@ -95,26 +97,31 @@ def year_span(master: DataFrame) -> DataFrame:
 def year_histogram(df: DataFrame, columns=("begin_year", "end_year"), bins: int = 30) -> DataFrame:
     """Equal-width histograms from min to max, the last bin closed; empty bins count zero.
 
-    A constant column is widened by 0.5 on each side.  The bounds come from one
-    aggregate row, crossed with the fixed bin list; the counts are a grouped
-    aggregate, left-joined to the bins.
+    A constant column is widened by 0.5 on each side.  The scan is reduced to
+    counts per distinct value (a map-side-combined aggregate whose size is
+    bounded by the distinct years); bins are assigned over that small table
+    and joined on the bin number to a generated list of all bins.
     """
-    spark = df.sparkSession
+    from pyspark.sql import Window
+
     frames = []
+    everything = Window.partitionBy()
     for c in columns:
         v = F.col(c).cast("double")
-        bounds = df.agg(F.min(v).alias("lo0"), F.max(v).alias("hi0")).select(
-            F.when(F.col("lo0") == F.col("hi0"), F.col("lo0") - 0.5).otherwise(F.col("lo0")).alias("lo"),
-            F.when(F.col("lo0") == F.col("hi0"), F.col("hi0") + 0.5).otherwise(F.col("hi0")).alias("hi"),
+        per_value = df.where(v.isNotNull()).groupBy(v.alias("x")).agg(F.count("*").alias("n"))
+        lo0, hi0 = F.min("x").over(everything), F.max("x").over(everything)
+        bounded = per_value.select(
+            "x", "n",
+            F.when(lo0 == hi0, lo0 - 0.5).otherwise(lo0).alias("lo"),
+            F.when(lo0 == hi0, hi0 + 0.5).otherwise(hi0).alias("hi"),
         )
+        binned = bounded.select(
+            F.least(F.floor((F.col("x") - F.col("lo")) * bins / (F.col("hi") - F.col("lo"))).cast("int") + 1,
+                    F.lit(bins)).alias("bin"), "n",
+        ).groupBy("bin").agg(F.sum("n").alias("station_count"))
+        bounds = bounded.agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
         width = (F.col("hi") - F.col("lo")) / bins
-        binned = (
-            df.where(v.isNotNull()).select(v.alias("x")).crossJoin(F.broadcast(bounds))
-            .select(F.least(F.floor((F.col("x") - F.col("lo")) * bins / (F.col("hi") - F.col("lo"))).cast("int") + 1,
-                            F.lit(bins)).alias("bin"))
-            .groupBy("bin").agg(F.count("*").alias("station_count"))
-        )
-        grid = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin")).crossJoin(bounds).select(
+        grid = bounds.select("lo", "hi", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin")).select(
             "bin",
             (F.col("lo") + (F.col("bin") - 1) * width).alias("bin_lower"),
             (F.col("lo") + F.col("bin") * width).alias("bin_upper"),
