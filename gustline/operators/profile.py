@@ -156,64 +156,69 @@ def station_scope_study(funnel: DataFrame, master: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------- observations
 
-def exact_quantile(values: DataFrame, group: str, value: str, q: float) -> DataFrame:
-    """Exact quantile (linear interpolation between closest ranks) per group.
-
-    Values are first reduced to a (group, value, count) histogram with a
-    map-side combine, so a group never has to sit whole in one task; the
-    ranks are then found with a running count over the distinct values.
-    Suited to measurements of fixed resolution, whose distinct values are few.
-    """
-    from pyspark.sql import Window
-
-    hist = values.where(F.col(value).isNotNull()).groupBy(group, value).agg(F.count("*").alias("__c"))
-    w = Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = hist.select(group, value, F.sum("__c").over(w).alias("__cum"), F.sum("__c").over(Window.partitionBy(group)).alias("__n"))
-    pos = (F.col("__n") - 1) * q
-    lo_rank, hi_rank = F.floor(pos), F.ceil(pos)
-    picked = cum.groupBy(group).agg(
-        F.min(F.when(F.col("__cum") > lo_rank, F.col(value))).alias("__lo"),
-        F.min(F.when(F.col("__cum") > hi_rank, F.col(value))).alias("__hi"),
-        F.first(pos - lo_rank).alias("__frac"),
-    )
-    return picked.select(group, (F.col("__lo") + F.col("__frac") * (F.col("__hi") - F.col("__lo"))).alias("quantile"))
-
-
 def quality_report(bronze: DataFrame) -> DataFrame:
     """Per measurement: missing, flag-rejected, out-of-range and usable counts, usable statistics.
 
     Each row falls in the first matching reason; the four counts sum to the
-    rows with a report time.  Counts and moments are one global aggregate; the
-    exact median comes from a per-measurement value histogram.
+    rows with a report time.  The reports are scanned once and reduced, with a
+    map-side combine, to a (measurement, reason, value) histogram whose size is
+    bounded by the measurements' fixed resolution; every figure, including the
+    exact median and a two-pass standard deviation, comes from that histogram.
     """
+    from pyspark.sql import Window
+
     rows = bronze.where(F.col("obs_ts").isNotNull())
-    aggs, usable_cols = [], []
+    cells = []
     for rule in FIELD_RULES:
         v = F.col(rule.measurement).cast("double")
-        missing = v.isNull()
-        rejected = ~missing & ~flag_accepted(rule)
-        out = ~missing & flag_accepted(rule) & ~in_range(rule)
-        usable_v = F.when(~missing & flag_accepted(rule) & in_range(rule), v)
-        usable_cols.append(F.struct(F.lit(rule.measurement).alias("measurement"), usable_v.alias("v")))
-        aggs.append(F.struct(
-            F.lit(rule.measurement).alias("measurement"),
-            F.count("*").alias("n_total"),
-            F.count_if(missing).alias("n_missing"),
-            F.count_if(rejected).alias("n_flag_rejected"),
-            F.count_if(out).alias("n_out_of_range"),
-            F.count(usable_v).alias("n_usable"),
-            F.avg(usable_v).alias("mean"),
-            F.stddev_samp(usable_v).alias("stddev"),
-            F.min(usable_v).alias("min"),
-            F.max(usable_v).alias("max"),
-        ).alias(rule.measurement))
-    wide = rows.agg(*aggs)
-    stats = wide.select(F.explode(F.array(*[F.col(r.measurement) for r in FIELD_RULES])).alias("s")).select("s.*")
-    usable = rows.select(F.inline(F.array(*usable_cols)))
-    medians = exact_quantile(usable, "measurement", "v", 0.5).withColumnRenamed("quantile", "median")
-    return stats.join(medians, "measurement", "left").select(
-        "measurement", "n_total", "n_missing", "n_flag_rejected", "n_out_of_range", "n_usable",
-        "mean", "stddev", "min", "median", "max",
+        reason = (
+            F.when(v.isNull(), "missing")
+            .when(~flag_accepted(rule), "flag_rejected")
+            .when(~in_range(rule), "out_of_range")
+            .otherwise("usable")
+        )
+        usable_v = F.when(reason == "usable", v)
+        cells.append(F.struct(F.lit(rule.measurement).alias("measurement"), reason.alias("reason"),
+                              usable_v.alias("v")))
+    hist = rows.select(F.inline(F.array(*cells))).groupBy("measurement", "reason", "v").agg(
+        F.count("*").alias("c"))
+
+    # One pass over the small histogram: per-measurement windows (one exchange)
+    # give the usable count, mean and running count, then one aggregate.
+    is_usable = F.col("reason") == "usable"
+    usable_c = F.when(is_usable, F.col("c")).otherwise(F.lit(0))
+    per_m = Window.partitionBy("measurement")
+    running = per_m.orderBy((~is_usable).asc(), F.col("v").asc()).rowsBetween(Window.unboundedPreceding, 0)
+    n_u = F.sum(usable_c).over(per_m)
+    framed = hist.select(
+        "measurement", "reason", "v", "c",
+        n_u.alias("n_u"),
+        (F.sum(F.when(is_usable, F.col("v") * F.col("c"))).over(per_m) / n_u).alias("mean"),
+        F.sum(usable_c).over(running).alias("cum"),
+    )
+    pos = (F.col("n_u") - 1) * 0.5
+    dev = F.col("v") - F.col("mean")
+    summary = framed.groupBy("measurement").agg(
+        F.sum("c").alias("n_total"),
+        *[F.sum(F.when(F.col("reason") == r, F.col("c")).otherwise(0)).alias(f"n_{r}")
+          for r in ("missing", "flag_rejected", "out_of_range", "usable")],
+        F.first("mean", ignorenulls=True).alias("mean"),
+        F.sum(F.when(is_usable, F.col("c") * dev * dev)).alias("ss"),
+        F.min(F.when(is_usable, F.col("v"))).alias("min"),
+        F.max(F.when(is_usable, F.col("v"))).alias("max"),
+        F.min(F.when(is_usable & (F.col("cum") > F.floor(pos)), F.col("v"))).alias("lo"),
+        F.min(F.when(is_usable & (F.col("cum") > F.ceil(pos)), F.col("v"))).alias("hi"),
+        F.max(pos - F.floor(pos)).alias("frac"),
+    )
+    return summary.select(
+        "measurement",
+        *[F.col(c).cast("long").alias(c) for c in
+          ("n_total", "n_missing", "n_flag_rejected", "n_out_of_range", "n_usable")],
+        "mean",
+        F.when(F.col("n_usable") > 1, F.sqrt(F.col("ss") / (F.col("n_usable") - 1))).alias("stddev"),
+        "min",
+        (F.col("lo") + F.col("frac") * (F.col("hi") - F.col("lo"))).alias("median"),
+        "max",
     )
 
 
