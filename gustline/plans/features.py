@@ -28,21 +28,24 @@ def horizon_targets(spark: SparkSession, root: str) -> DataFrame:
     return ft.horizon_targets(hourly_with_index(spark, root))
 
 
-def model_rows(spark: SparkSession, root: str) -> DataFrame:
-    """The model table, computed (not persisted)."""
-    return ft.model_table(hourly_with_index(spark, root), station_master(spark, root))
+def model_rows(spark: SparkSession, root: str, hourly: DataFrame | None = None) -> DataFrame:
+    """The model table, computed (not persisted), from the given or freshly computed station hours."""
+    hourly = hourly if hourly is not None else hourly_with_index(spark, root)
+    return ft.model_table(hourly, station_master(spark, root))
 
 
-def build_model_table(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+def build_model_table(spark: SparkSession, root: str, path: str | None = None,
+                      hourly: DataFrame | None = None) -> DataFrame:
     """Write the model table as Parquet and return it read back."""
     out = path or new_run_dir(spark, "model_table")
-    model_rows(spark, root).write.mode("overwrite").parquet(out)
+    model_rows(spark, root, hourly).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 
-def split_table(spark: SparkSession, root: str, cutoff: str = CUTOFF, path: str | None = None) -> DataFrame:
+def split_table(spark: SparkSession, root: str, cutoff: str = CUTOFF, path: str | None = None,
+                hourly: DataFrame | None = None) -> DataFrame:
     """The persisted model table with its train/test label."""
-    return ft.time_split(build_model_table(spark, root, path), cutoff)
+    return ft.time_split(build_model_table(spark, root, path, hourly), cutoff)
 
 
 def time_split(spark: SparkSession, root: str) -> DataFrame:

@@ -18,6 +18,17 @@ def hourly_with_index(spark: SparkSession, root: str | None, silver: DataFrame |
     return gold.station_hourly(drop_unusable_wind(rows))
 
 
+def persisted_hourly(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Station hours (with ``hour_index``) written once and read back.
+
+    Jobs that use the station hours more than once read them from this table,
+    so the raw reports are scanned once and the lineage is cut.
+    """
+    out = path or new_run_dir(spark, "station_hours")
+    hourly_with_index(spark, root).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
 def station_hourly(spark: SparkSession, root: str) -> DataFrame:
     return hourly_with_index(spark, root).select(*gold.STATION_HOURLY_COLUMNS)
 
