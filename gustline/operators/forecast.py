@@ -23,8 +23,9 @@ MODEL_FAMILIES = ("linear", "random_forest", "gbt")
 SEED = 42
 
 # Training rows are hash-partitioned on the row key and sorted, so a fit sees
-# the same rows in the same order on every run and seeded trees repeat.
-TRAIN_PARTITIONS = 16
+# the same rows in the same order on every run and seeded trees repeat.  The
+# partition count is the session's shuffle-partition setting, fixed per deployment.
+SHUFFLE_PARTITIONS_KEY = "spark.sql.shuffle.partitions"
 
 
 def _assembler(features=FEATURES) -> VectorAssembler:
@@ -45,9 +46,10 @@ def estimator(family: str):
     raise ValueError(f"unknown model family: {family}")
 
 
-def stable_order(rows: DataFrame, partitions: int = TRAIN_PARTITIONS) -> DataFrame:
+def stable_order(rows: DataFrame, partitions: int | None = None) -> DataFrame:
     """Rows in a deterministic partitioning and order, whatever order they were read in."""
-    return rows.repartition(partitions, "station_id", "hour_ts").sortWithinPartitions("station_id", "hour_ts")
+    n = partitions or int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS_KEY))
+    return rows.repartition(n, "station_id", "hour_ts").sortWithinPartitions("station_id", "hour_ts")
 
 
 def fit(train: DataFrame, family: str, horizon: int, features=FEATURES) -> PipelineModel:

@@ -143,3 +143,41 @@ def station_coverage(hourly: DataFrame) -> DataFrame:
         hours_in_year(F.col("year")).alias("hours_in_year"),
         (F.col("n_hours") / hours_in_year(F.col("year"))).alias("coverage"),
     )
+
+
+def diurnal_wind_profile(hourly_potential: DataFrame) -> DataFrame:
+    """Mean wind speed and power density per state and UTC hour of day (the daily wind cycle)."""
+    return (
+        hourly_potential.withColumn("hour_of_day", F.hour("hour_ts"))
+        .groupBy("state", "hour_of_day")
+        .agg(
+            F.count_distinct("station_id").alias("n_stations"),
+            F.count("*").alias("n_station_hours"),
+            F.avg("wind_speed_ms").alias("mean_wind_speed_ms"),
+            F.avg("power_density_wm2").alias("mean_power_density_wm2"),
+        )
+    )
+
+
+def station_gap_report(hourly: DataFrame) -> DataFrame:
+    """Per station: reporting span, observed hours, number of gaps and the longest gap in hours.
+
+    A gap is a run of missing clock hours between two reported hours.  The
+    previous reported hour comes from a window over the station's hours,
+    whose size is bounded by the calendar.
+    """
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("station_id").orderBy("hour_index")
+    gaps = hourly.select(
+        "station_id", "hour_ts", "hour_index",
+        (F.col("hour_index") - F.lag("hour_index").over(w) - 1).alias("gap"),
+    )
+    return gaps.groupBy("station_id").agg(
+        F.min("hour_ts").alias("first_hour_ts"),
+        F.max("hour_ts").alias("last_hour_ts"),
+        (F.max("hour_index") - F.min("hour_index") + 1).cast("long").alias("span_hours"),
+        F.count("*").alias("n_hours"),
+        F.count_if(F.col("gap") > 0).alias("n_gaps"),
+        F.coalesce(F.max("gap"), F.lit(0)).cast("long").alias("longest_gap_hours"),
+    )

@@ -95,3 +95,13 @@ def build_gold_layers(spark: SparkSession, root: str, gold_root: str | None = No
         c = spark.read.parquet(path).agg(F.count("*").alias("n_rows")).select(F.lit(name).alias("table_name"), "n_rows")
         counts = c if counts is None else counts.unionByName(c)
     return counts
+
+
+def diurnal_wind_profile(spark: SparkSession, root: str) -> DataFrame:
+    """The daily wind cycle per state: mean speed and power density by UTC hour of day."""
+    return gold.diurnal_wind_profile(gold.wind_potential(hourly_with_index(spark, root)))
+
+
+def station_gap_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per station: span, observed hours, gap count and longest gap, to judge fitness for lag features."""
+    return gold.station_gap_report(hourly_with_index(spark, root))

@@ -169,6 +169,24 @@ SELECT station, count(*) AS n_rows, station IN (SELECT station_id FROM l) AS in_
 FROM o WHERE station NOT IN (SELECT station_id FROM m) GROUP BY station
 """
 
+DIURNAL_WIND_PROFILE_SQL = f"""
+SELECT state, CAST(hour(hour_ts) AS INTEGER) AS hour_of_day, count(DISTINCT station_id) AS n_stations,
+  count(*) AS n_station_hours, avg(wind_speed_ms) AS mean_wind_speed_ms,
+  avg(0.5 * 1.225 * wind_speed_ms * wind_speed_ms * wind_speed_ms) AS mean_power_density_wm2
+FROM ({STATION_HOURLY_SQL}) h GROUP BY state, hour(hour_ts)
+"""
+
+STATION_GAP_REPORT_SQL = f"""
+WITH g AS (
+  SELECT station_id, hour_ts,
+    date_diff('hour', lag(hour_ts) OVER (PARTITION BY station_id ORDER BY hour_ts), hour_ts) - 1 AS gap
+  FROM ({STATION_HOURLY_SQL}) h)
+SELECT station_id, min(hour_ts) AS first_hour_ts, max(hour_ts) AS last_hour_ts,
+  date_diff('hour', min(hour_ts), max(hour_ts)) + 1 AS span_hours, count(*) AS n_hours,
+  count(*) FILTER (WHERE gap > 0) AS n_gaps, CAST(coalesce(max(gap), 0) AS BIGINT) AS longest_gap_hours
+FROM g GROUP BY station_id
+"""
+
 GOLD_SQL = {
     "station_hourly": STATION_HOURLY_SQL,
     "hourly_grid": HOURLY_GRID_SQL,
@@ -188,4 +206,6 @@ GOLD_SQL = {
     "late_arrival_report": LATE_ARRIVAL_REPORT_SQL,
     "repeated_rows_report": REPEATED_ROWS_REPORT_SQL,
     "unmatched_stations_report": UNMATCHED_STATIONS_REPORT_SQL,
+    "diurnal_wind_profile": DIURNAL_WIND_PROFILE_SQL,
+    "station_gap_report": STATION_GAP_REPORT_SQL,
 }

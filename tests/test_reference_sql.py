@@ -24,7 +24,8 @@ JOBS = {
         "ingest_bronze", "build_silver", "quality_report", "column_sparsity")},
     **{name: getattr(gold, name) for name in (
         "station_hourly", "hourly_grid", "wind_potential", "station_daily", "region_daily",
-        "region_monthly", "build_gold_layers", "state_wind_ranking", "station_coverage")},
+        "region_monthly", "build_gold_layers", "state_wind_ranking", "station_coverage",
+        "diurnal_wind_profile", "station_gap_report")},
     **{name: getattr(features, name) for name in (
         "lag_features", "rolling_features", "calendar_features", "horizon_targets",
         "build_model_table", "time_split")},
