@@ -176,3 +176,39 @@ def changed_years(changes: DataFrame) -> DataFrame:
             F.count_if(F.col("change") == "removed").alias("n_removed"),
         )
     )
+
+
+def _first_line(uri: str) -> str:
+    """The first line of a file, read through pyarrow's filesystem layer (local, HDFS or object stores)."""
+    from pyarrow import fs
+
+    filesystem, path = fs.FileSystem.from_uri(uri)
+    with filesystem.open_input_stream(path) as stream:
+        head = b""
+        while b"\n" not in head:
+            chunk = stream.read(4096)
+            if not chunk:
+                break
+            head += chunk
+    return head.split(b"\n", 1)[0].decode("utf-8", errors="replace").rstrip("\r")
+
+
+def read_headers(inventory: DataFrame) -> DataFrame:
+    """(path, header) of each inventoried file, reading only its first line.
+
+    The file list is spread over tasks and each task opens its own files, so
+    no file content passes through the driver; a header is split on commas
+    with surrounding quotes removed.  Expects ``path`` and ``uri`` columns.
+    """
+    import csv
+
+    def heads(batches):
+        import pandas as pd
+
+        for batch in batches:
+            headers = [next(csv.reader([_first_line(u)]), []) for u in batch["uri"]]
+            yield pd.DataFrame({"path": batch["path"], "header": headers})
+
+    return inventory.select("path", "uri").repartition(
+        inventory.sparkSession.sparkContext.defaultParallelism, "path"
+    ).mapInPandas(heads, "path string, header array<string>")

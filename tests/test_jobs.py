@@ -189,3 +189,33 @@ def test_csv_archive_round_trip(spark):
     assert got == want
     positions = back.groupBy("source_file").agg(F.min("line_no"), F.max("line_no"), F.count("*")).collect()
     assert all(r[1] == 1 and r[2] == r[3] for r in positions)
+
+
+def test_live_archive_inventory_and_headers(spark):
+    base = tempfile.mkdtemp(prefix="live-2024-")  # a root whose name carries a year
+    layout = {
+        "archive/2019/A0000199999.csv": ["STATION", "DATE", "SOURCE", "NAME", "CALL_SIGN", "WND"],
+        "archive/2020/B0000299999.csv": ["STATION", "DATE", "REM"],
+        "archive/2020/notes.txt": None,
+    }
+    for rel, header in layout.items():
+        full = os.path.join(base, rel)
+        os.makedirs(os.path.dirname(full), exist_ok=True)
+        with open(full, "w", newline="") as fh:
+            if header:
+                csv.writer(fh, quoting=csv.QUOTE_ALL).writerow(header)
+                fh.write('"x","2019-01-01T00:00:00","4"\n')
+            else:
+                fh.write("not an archive file\n")
+    inv = arc.inventory_folder(spark, base)
+    rows = {r["path"]: r for r in inv.collect()}
+    assert set(rows) == {"archive/2019/A0000199999.csv", "archive/2020/B0000299999.csv"}
+    assert rows["archive/2019/A0000199999.csv"]["year"] == "2019"
+    assert rows["archive/2020/B0000299999.csv"]["station_id"] == "B0000299999"
+    heads = {r["path"]: list(r["header"]) for r in arc.read_headers(inv).collect()}
+    assert heads == {p: h for p, h in layout.items() if h}
+    lines = spark.createDataFrame([("archive/2019/A0000199999.csv", 1)], "path string, n_lines long")
+    audit = {r["path"]: r for r in arc.header_audit(inv, arc.read_headers(inv), lines).collect()}
+    a = audit["archive/2019/A0000199999.csv"]
+    assert a["extra_cols"] == ["CALL_SIGN"] and "SLP" in a["missing_core"] and a["sample_row_count"] == 1
+    assert audit["archive/2020/B0000299999.csv"]["sample_row_count"] == 0
