@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gustline.functions.fields import (
-    FIELD_RULES, RULES_BY_MEASUREMENT, cleaned, decode_flag, decode_value, decode_wind_type,
+    FIELD_RULES, RULES_BY_MEASUREMENT, cleaned, decode_flag, decode_value, decode_wind_type, flag_accepted,
+    in_range,
 )
 from gustline.functions.text import decimal_or_null
 from gustline.functions.timecols import report_time
@@ -114,6 +115,20 @@ def bronze(reports: DataFrame, carry=()) -> DataFrame:
     )
 
 
+def apply_quality_flags(df: DataFrame) -> DataFrame:
+    """Null each measurement whose own quality flag is not accepted; flags are kept for audit."""
+    rules = {r.measurement: r for r in FIELD_RULES}
+    return df.select(*[
+        F.when(flag_accepted(rules[c]), F.col(c)).alias(c) if c in rules else F.col(c) for c in df.columns])
+
+
+def apply_ranges(df: DataFrame) -> DataFrame:
+    """Null each measurement outside its plausible range."""
+    rules = {r.measurement: r for r in FIELD_RULES}
+    return df.select(*[
+        F.when(in_range(rules[c]), F.col(c)).alias(c) if c in rules else F.col(c) for c in df.columns])
+
+
 def apply_quality_flags_and_ranges(df: DataFrame) -> DataFrame:
     """Null each measurement unless its flag is accepted and its value is plausible; flags stay."""
     rules = {r.measurement: r for r in FIELD_RULES}

@@ -31,32 +31,49 @@ def listing_date(raw: F.Column) -> F.Column:
     return F.when(raw.rlike(r"^[0-9]{8}$"), F.try_to_date(raw, "yyyyMMdd"))
 
 
+def _raw(c: str) -> F.Column:
+    return null_tokens(F.col(c))
+
+
+def station_ids() -> F.Column:
+    """``station_id``: stripped USAF followed by stripped WBAN; NULL if either is missing."""
+    return F.concat(strip(_raw("usaf")), strip(_raw("wban"))).alias("station_id")
+
+
+def station_text() -> list[F.Column]:
+    """Stripped name, country and state; a missing state becomes '', case is kept."""
+    return [
+        strip(_raw("station_name")).alias("station_name"),
+        strip(_raw("ctry")).alias("country_code"),
+        F.coalesce(strip(_raw("state")), F.lit("")).alias("state"),
+    ]
+
+
+def station_coordinates() -> list[F.Column]:
+    """Latitude, longitude and elevation as decimals; junk and NaN become NULL, -999 stays."""
+    return [
+        decimal_or_null(strip(_raw("lat"))).alias("latitude"),
+        decimal_or_null(strip(_raw("lon"))).alias("longitude"),
+        decimal_or_null(strip(_raw("elev_m"))).alias("elevation_m"),
+    ]
+
+
+def station_dates() -> list[F.Column]:
+    """Listing period dates (valid yyyyMMdd only) and their years."""
+    begin, end = listing_date(_raw("begin_date_raw")), listing_date(_raw("end_date_raw"))
+    return [begin.alias("begin_date"), end.alias("end_date"),
+            F.year(begin).alias("begin_year"), F.year(end).alias("end_year")]
+
+
 def normalise_stations(listing: DataFrame) -> DataFrame:
     """Derive typed station columns from raw listing text, one row per listing line.
 
     Missing-value tokens become NULL, text is stripped, coordinates and
-    elevation are parsed as decimals (NaN and junk become NULL, -999 stays),
-    dates must be valid yyyyMMdd.  ``line_no`` is kept for file-order ties.
+    elevation are parsed as decimals, dates must be valid yyyyMMdd.
+    ``line_no`` is kept for file-order ties.
     """
-    v = {c: null_tokens(F.col(c)) for c in (
-        "usaf", "wban", "station_name", "ctry", "state", "lat", "lon", "elev_m",
-        "begin_date_raw", "end_date_raw")}
-    begin = listing_date(v["begin_date_raw"])
-    end = listing_date(v["end_date_raw"])
     return listing.select(
-        F.concat(strip(v["usaf"]), strip(v["wban"])).alias("station_id"),
-        strip(v["station_name"]).alias("station_name"),
-        strip(v["ctry"]).alias("country_code"),
-        F.coalesce(strip(v["state"]), F.lit("")).alias("state"),
-        decimal_or_null(strip(v["lat"])).alias("latitude"),
-        decimal_or_null(strip(v["lon"])).alias("longitude"),
-        decimal_or_null(strip(v["elev_m"])).alias("elevation_m"),
-        begin.alias("begin_date"),
-        end.alias("end_date"),
-        F.year(begin).alias("begin_year"),
-        F.year(end).alias("end_year"),
-        F.col("line_no"),
-    )
+        station_ids(), *station_text(), *station_coordinates(), *station_dates(), F.col("line_no"))
 
 
 def drop_unlocated(stations: DataFrame) -> DataFrame:

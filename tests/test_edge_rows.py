@@ -256,3 +256,19 @@ def test_hour_columns_ignore_the_session_time_zone(spark):
     assert before == after == [(dt.datetime(2019, 3, 10, 2), 1), (dt.datetime(2019, 11, 3, 1), 1)]
     assert [r["hour_of_day"] for r in cal] == [2, 1]
     assert [r["day_of_week"] for r in cal] == [6, 6]
+
+
+def test_flag_and_range_steps_compose_to_cleaning(spark):
+    rows = [dict(wnd="180,4,N,0050,4"), dict(tmp="+0700,1"), dict(slp="10132,3"), {}]
+    b = obs.bronze(reports(spark, rows))
+    stepwise = obs.apply_ranges(obs.apply_quality_flags(b)).collect()
+    assert stepwise == obs.apply_quality_flags_and_ranges(b).collect()
+    flagged = obs.apply_quality_flags(b).collect()
+    assert flagged[1]["temperature_c"] == 70.0 and flagged[2]["sea_level_pressure_hpa"] is None
+
+
+def test_missing_listing_table_raises_file_not_found(spark, tmp_path):
+    from gustline.sources.station_listing import scan_station_history
+
+    with pytest.raises(FileNotFoundError):
+        scan_station_history(spark, str(tmp_path))
