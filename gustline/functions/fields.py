@@ -65,7 +65,8 @@ RULES_BY_MEASUREMENT = {r.measurement: r for r in FIELD_RULES}
 WIND_TYPE_TOKEN = 3
 
 
-def _tokens(raw: Column) -> Column:
+def field_tokens(raw: Column) -> Column:
+    """The comma-separated tokens of a packed field (trailing empty tokens kept)."""
     return F.split(raw, ",", -1)
 
 
@@ -73,16 +74,24 @@ def _token(tokens: Column, position: int) -> Column:
     return F.get(tokens, position - 1)
 
 
-def _well_formed(raw: Column, n_tokens: int) -> Column:
-    return F.coalesce(F.size(_tokens(raw)) == n_tokens, F.lit(False))
+def _well_formed(tokens: Column, n_tokens: int) -> Column:
+    return F.coalesce(F.size(tokens) == n_tokens, F.lit(False))
 
 
-def decode_value(rule: FieldRule, raw: Column | None = None) -> Column:
-    """The measurement in standard units, NULL for a sentinel, a malformed token or field."""
-    raw = F.col(rule.source) if raw is None else raw
-    token = _token(_tokens(raw), rule.value_token)
+def _tokens_of(rule: FieldRule, tokens: Column | None) -> Column:
+    return field_tokens(F.col(rule.source)) if tokens is None else tokens
+
+
+def decode_value(rule: FieldRule, tokens: Column | None = None) -> Column:
+    """The measurement in standard units, NULL for a sentinel, a malformed token or field.
+
+    ``tokens`` is the field already split with ``field_tokens``; by default
+    the rule's raw column is split here.
+    """
+    tokens = _tokens_of(rule, tokens)
+    token = _token(tokens, rule.value_token)
     pattern = SIGNED_DIGITS if rule.signed else UNSIGNED_DIGITS
-    usable = _well_formed(raw, rule.n_tokens) & token.rlike(pattern) & (token != rule.sentinel)
+    usable = _well_formed(tokens, rule.n_tokens) & token.rlike(pattern) & (token != rule.sentinel)
     if rule.integral:
         value = token.try_cast("int")
         if rule.scale != 1:
@@ -92,17 +101,17 @@ def decode_value(rule: FieldRule, raw: Column | None = None) -> Column:
     return F.when(usable, value)
 
 
-def decode_flag(rule: FieldRule, raw: Column | None = None) -> Column:
+def decode_flag(rule: FieldRule, tokens: Column | None = None) -> Column:
     """The quality flag token as text, NULL when the field is malformed."""
-    raw = F.col(rule.source) if raw is None else raw
-    return F.when(_well_formed(raw, rule.n_tokens), _token(_tokens(raw), rule.flag_token))
+    tokens = _tokens_of(rule, tokens)
+    return F.when(_well_formed(tokens, rule.n_tokens), _token(tokens, rule.flag_token))
 
 
-def decode_wind_type(raw: Column | None = None) -> Column:
+def decode_wind_type(tokens: Column | None = None) -> Column:
     """The wind observation type code (N, C, V, ...), NULL when the field is malformed."""
     rule = RULES_BY_MEASUREMENT["wind_speed_ms"]
-    raw = F.col(rule.source) if raw is None else raw
-    return F.when(_well_formed(raw, rule.n_tokens), _token(_tokens(raw), WIND_TYPE_TOKEN))
+    tokens = _tokens_of(rule, tokens)
+    return F.when(_well_formed(tokens, rule.n_tokens), _token(tokens, WIND_TYPE_TOKEN))
 
 
 def flag_accepted(rule: FieldRule) -> Column:

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gustline.functions.fields import (
-    FIELD_RULES, RULES_BY_MEASUREMENT, cleaned, decode_flag, decode_value, decode_wind_type, flag_accepted,
-    in_range,
+    FIELD_RULES, RULES_BY_MEASUREMENT, cleaned, decode_flag, decode_value, decode_wind_type, field_tokens,
+    flag_accepted, in_range,
 )
 from gustline.functions.text import decimal_or_null
 from gustline.functions.timecols import report_time
@@ -68,19 +68,44 @@ def observation_time(reports: DataFrame) -> DataFrame:
     )
 
 
+# Packed raw fields, each split once into a token column before decoding.
+PACKED_FIELDS = ("wnd", "tmp", "dew", "vis", "cig", "slp")
+TOKEN_PREFIX = "__tokens_"
+
+
+def _split_fields(reports: DataFrame, fields=PACKED_FIELDS) -> DataFrame:
+    """Add one token array per packed field; the decoders then read the arrays.
+
+    Catalyst keeps this projection apart from the decoding one because each
+    array is used several times, so every field is split once per row.
+    """
+    return reports.select("*", *[field_tokens(F.col(f)).alias(TOKEN_PREFIX + f) for f in fields])
+
+
+def _tokens(rule) -> F.Column:
+    return F.col(TOKEN_PREFIX + rule.source)
+
+
 def _measurement(measurement: str) -> list[F.Column]:
     rule = RULES_BY_MEASUREMENT[measurement]
-    return [decode_value(rule).alias(rule.measurement), decode_flag(rule).alias(rule.flag)]
+    return [decode_value(rule, _tokens(rule)).alias(rule.measurement),
+            decode_flag(rule, _tokens(rule)).alias(rule.flag)]
 
 
-def decoded_columns() -> list[F.Column]:
-    """All fifteen decoded measurement and flag columns, in layer order."""
+def _wind() -> list[F.Column]:
     direction, speed = RULES_BY_MEASUREMENT["wind_direction_deg"], RULES_BY_MEASUREMENT["wind_speed_ms"]
-    cols = [
-        decode_value(direction).alias(direction.measurement), decode_flag(direction).alias(direction.flag),
-        decode_wind_type().alias("wind_type"),
-        decode_value(speed).alias(speed.measurement), decode_flag(speed).alias(speed.flag),
+    return [
+        decode_value(direction, _tokens(direction)).alias(direction.measurement),
+        decode_flag(direction, _tokens(direction)).alias(direction.flag),
+        decode_wind_type(_tokens(speed)).alias("wind_type"),
+        decode_value(speed, _tokens(speed)).alias(speed.measurement),
+        decode_flag(speed, _tokens(speed)).alias(speed.flag),
     ]
+
+
+def decoded_columns() -> list[F.Column]:
+    """All fifteen decoded measurement and flag columns, in layer order (over split fields)."""
+    cols = _wind()
     for name in ("temperature_c", "dew_point_c", "visibility_m", "ceiling_height_m", "sea_level_pressure_hpa"):
         cols += _measurement(name)
     return cols
@@ -88,18 +113,13 @@ def decoded_columns() -> list[F.Column]:
 
 def decode_wind(reports: DataFrame) -> DataFrame:
     """Wind direction, type, speed (m/s) and their flags from the packed wind field."""
-    direction, speed = RULES_BY_MEASUREMENT["wind_direction_deg"], RULES_BY_MEASUREMENT["wind_speed_ms"]
-    return reports.select(
-        "source_file", "line_no",
-        decode_value(direction).alias(direction.measurement), decode_flag(direction).alias(direction.flag),
-        decode_wind_type().alias("wind_type"),
-        decode_value(speed).alias(speed.measurement), decode_flag(speed).alias(speed.flag),
-    )
+    return _split_fields(reports, ("wnd",)).select("source_file", "line_no", *_wind())
 
 
 def decode_field(reports: DataFrame, measurement: str) -> DataFrame:
     """One measurement (standard units) and its flag from its packed field."""
-    return reports.select("source_file", "line_no", *_measurement(measurement))
+    source = RULES_BY_MEASUREMENT[measurement].source
+    return _split_fields(reports, (source,)).select("source_file", "line_no", *_measurement(measurement))
 
 
 def bronze(reports: DataFrame, carry=()) -> DataFrame:
@@ -109,7 +129,7 @@ def bronze(reports: DataFrame, carry=()) -> DataFrame:
     """
     require_core(reports)
     ts = report_time(F.col("date"))
-    return reports.select(
+    return _split_fields(reports).select(
         F.col("station").alias("station_id"), ts.alias("obs_ts"), F.year(ts).alias("year"),
         "report_type", *decoded_columns(), *[F.col(c) for c in carry],
     )
