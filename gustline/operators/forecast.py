@@ -52,15 +52,34 @@ def stable_order(rows: DataFrame, partitions: int | None = None) -> DataFrame:
     return rows.repartition(n, "station_id", "hour_ts").sortWithinPartitions("station_id", "hour_ts")
 
 
-def fit(train: DataFrame, family: str, horizon: int, features=FEATURES) -> PipelineModel:
-    """Fit one family on one horizon's training rows."""
-    rows = stable_order(train.where(F.col("horizon_h") == horizon))
+def horizon_rows(train: DataFrame, horizon: int) -> DataFrame:
+    """One horizon's training rows in their deterministic order."""
+    return stable_order(train.where(F.col("horizon_h") == horizon))
+
+
+def fit(train: DataFrame, family: str, horizon: int, features=FEATURES, ordered: bool = False) -> PipelineModel:
+    """Fit one family on one horizon's training rows (``ordered``: already one horizon, in stable order)."""
+    rows = train if ordered else horizon_rows(train, horizon)
     return Pipeline(stages=[_assembler(features), estimator(family)]).fit(rows)
 
 
 def fit_all(train: DataFrame, families=MODEL_FAMILIES, horizons=HORIZONS) -> dict[tuple[str, int], PipelineModel]:
-    """One fitted model per (family, horizon)."""
-    return {(f, h): fit(train, f, h) for f in families for h in horizons}
+    """One fitted model per (family, horizon).
+
+    Each horizon's rows are ordered once and kept (memory, spilling to disk)
+    while its families are fitted, then released.
+    """
+    from pyspark import StorageLevel
+
+    models = {}
+    for h in horizons:
+        rows = horizon_rows(train, h).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            for f in families:
+                models[(f, h)] = fit(rows, f, h, ordered=True)
+        finally:
+            rows.unpersist()
+    return models
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
