@@ -76,12 +76,8 @@ def write_gold(spark: SparkSession, silver: DataFrame, gold_root: str) -> dict[s
     paths = {name: f"{gold_root.rstrip('/')}/{name}" for name in
              ("station_hourly", "station_daily", "region_daily", "region_monthly")}
     hourly = gold.wind_potential(hourly_with_index(spark, None, silver)).withColumn("year", F.year("hour_ts"))
-    # Range-partition by (year, station) so each year is written as a few large
-    # files clustered by station, instead of one small file per task and year.
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    clustered = hourly.drop("hour_index").repartitionByRange(n, "year", "station_id").sortWithinPartitions(
-        "station_id", "hour_ts")
-    layers.write_layer(clustered, paths["station_hourly"], partition_by="year")
+    layers.write_layer(hourly.drop("hour_index"), paths["station_hourly"], partition_by="year",
+                       cluster_by=("station_id", "hour_ts"))
     persisted = spark.read.parquet(paths["station_hourly"])
     daily = gold.station_daily(persisted)
     layers.write_layer(daily, paths["station_daily"], partition_by=None)

@@ -52,8 +52,19 @@ def write_station_csv(master: DataFrame, path: str) -> None:
     )
 
 
-def write_layer(df: DataFrame, path: str, partition_by: str | None = "year", dynamic: bool = False) -> None:
-    """Write a layer as snappy Parquet, overwriting; optionally only the partitions present in ``df``."""
+def write_layer(df: DataFrame, path: str, partition_by: str | None = "year", dynamic: bool = False,
+                cluster_by: tuple[str, ...] = ()) -> None:
+    """Write a layer as snappy Parquet, overwriting; optionally only the partitions present in ``df``.
+
+    A partitioned layer is first rebalanced on its partition column: adaptive
+    execution then splits a large year into advisory-sized tasks and merges
+    small ones, so each year is written as a few well-sized files rather than
+    one small file per input task.  ``cluster_by`` sorts rows within each file.
+    """
+    if partition_by:
+        df = df.hint("rebalance", partition_by)
+    if cluster_by:
+        df = df.sortWithinPartitions(*cluster_by)
     writer = df.write.mode("overwrite").option("compression", "snappy")
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
