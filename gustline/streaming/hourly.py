@@ -106,3 +106,13 @@ def current_hours(spark: SparkSession, changelog_path: str) -> DataFrame:
         F.max_by(F.struct(*cols), F.col("batch_id")).alias("__r"))
     return latest.select("station_id", "hour_ts", *[F.col(f"__r.{c}").alias(c) for c in cols]).select(
         *STATION_HOURLY_COLUMNS)
+
+
+def compact_changelog(spark: SparkSession, changelog_path: str, table_path: str) -> DataFrame:
+    """Write the current station hours as a plain table, to serve reads without replaying the log.
+
+    Run it between stream restarts; the changelog keeps growing with every
+    micro-batch, the compacted table holds one row per station hour.
+    """
+    current_hours(spark, changelog_path).write.mode("overwrite").parquet(table_path)
+    return spark.read.parquet(table_path)

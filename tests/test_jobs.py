@@ -219,3 +219,17 @@ def test_live_archive_inventory_and_headers(spark):
     a = audit["archive/2019/A0000199999.csv"]
     assert a["extra_cols"] == ["CALL_SIGN"] and "SLP" in a["missing_core"] and a["sample_row_count"] == 1
     assert audit["archive/2020/B0000299999.csv"]["sample_row_count"] == 0
+
+
+def test_gold_rebuild_on_unchanged_input_is_identical(spark):
+    from gustline.plans.gold import write_gold
+
+    root = table_root("sf0.001")
+    silver = layers.silver_rows(spark, root)
+    first = write_gold(spark, silver, tempfile.mkdtemp(prefix="gold-a-"))
+    second = write_gold(spark, silver, tempfile.mkdtemp(prefix="gold-b-"))
+    for name in first:
+        a = spark.read.parquet(first[name])
+        b = spark.read.parquet(second[name])
+        assert a.count() == b.count() > 0
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
