@@ -122,6 +122,26 @@ def decode_field(reports: DataFrame, measurement: str) -> DataFrame:
     return _split_fields(reports, (source,)).select("source_file", "line_no", *_measurement(measurement))
 
 
+def decode_temperature(reports: DataFrame) -> DataFrame:
+    return decode_field(reports, "temperature_c")
+
+
+def decode_dew_point(reports: DataFrame) -> DataFrame:
+    return decode_field(reports, "dew_point_c")
+
+
+def decode_visibility(reports: DataFrame) -> DataFrame:
+    return decode_field(reports, "visibility_m")
+
+
+def decode_ceiling(reports: DataFrame) -> DataFrame:
+    return decode_field(reports, "ceiling_height_m")
+
+
+def decode_pressure(reports: DataFrame) -> DataFrame:
+    return decode_field(reports, "sea_level_pressure_hpa")
+
+
 def bronze(reports: DataFrame, carry=()) -> DataFrame:
     """Parsed, sentinel-free, unit-converted rows; one per input row, none dropped.
 
@@ -155,12 +175,17 @@ def apply_quality_flags_and_ranges(df: DataFrame) -> DataFrame:
     return df.select(*[cleaned(rules[c]).alias(c) if c in rules else F.col(c) for c in df.columns])
 
 
+def join_station_master(rows: DataFrame, master: DataFrame) -> DataFrame:
+    """Keep rows of master stations and add the station attributes (size-checked broadcast join)."""
+    attrs = master.select("station_id", *MASTER_ATTRIBUTES)
+    return join_dimension(rows, attrs, "station_id", "inner")
+
+
 def silver(bronze_rows: DataFrame, master: DataFrame) -> DataFrame:
     """Cleaned rows with a report time, of master stations only, with the station attributes."""
     timed = bronze_rows.where(F.col("obs_ts").isNotNull())
     clean = apply_quality_flags_and_ranges(timed)
-    attrs = master.select("station_id", *MASTER_ATTRIBUTES)
-    return join_dimension(clean, attrs, "station_id", "inner").select(*SILVER_COLUMNS)
+    return join_station_master(clean, master).select(*SILVER_COLUMNS)
 
 
 def drop_unusable_wind(df: DataFrame) -> DataFrame:

@@ -86,6 +86,11 @@ def describe_columns(df: DataFrame, columns=("latitude", "longitude", "begin_yea
     return wide.select(F.explode(F.array(*[F.col(c) for c in columns])).alias("s")).select("s.*")
 
 
+def preview(df: DataFrame, n: int = 5, key: str = "station_id") -> DataFrame:
+    """The first n rows by key (a top-n, not a full sort)."""
+    return df.orderBy(key).limit(n)
+
+
 def year_span(master: DataFrame) -> DataFrame:
     """Earliest begin year and latest end year."""
     return master.agg(

@@ -67,10 +67,10 @@ def refresh_changed_years(spark: SparkSession, root: str, bronze_path: str | Non
     Returns one row per changed year (new, changed and removed file counts).
     See ``gustline.plans.refresh`` for the rebuild itself.
     """
-    from gustline.plans.refresh import refresh
+    from gustline.plans.refresh import refresh_partitions
 
     listings = tables.file_listings(spark, root)
     summary = arc.changed_years(arc.listing_changes(listings))
     base = new_run_dir(spark, "refresh")
-    refresh(spark, root, bronze_path or f"{base}/bronze", silver_path or f"{base}/silver", force_years)
+    refresh_partitions(spark, root, bronze_path or f"{base}/bronze", silver_path or f"{base}/silver", force_years)
     return summary.select("year", "n_new", "n_changed", "n_removed")

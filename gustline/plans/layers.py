@@ -26,23 +26,23 @@ def decode_wind(spark: SparkSession, root: str) -> DataFrame:
 
 
 def decode_temperature(spark: SparkSession, root: str) -> DataFrame:
-    return obs.decode_field(tables.observations(spark, root), "temperature_c")
+    return obs.decode_temperature(tables.observations(spark, root))
 
 
 def decode_dew_point(spark: SparkSession, root: str) -> DataFrame:
-    return obs.decode_field(tables.observations(spark, root), "dew_point_c")
+    return obs.decode_dew_point(tables.observations(spark, root))
 
 
 def decode_visibility(spark: SparkSession, root: str) -> DataFrame:
-    return obs.decode_field(tables.observations(spark, root), "visibility_m")
+    return obs.decode_visibility(tables.observations(spark, root))
 
 
 def decode_ceiling(spark: SparkSession, root: str) -> DataFrame:
-    return obs.decode_field(tables.observations(spark, root), "ceiling_height_m")
+    return obs.decode_ceiling(tables.observations(spark, root))
 
 
 def decode_pressure(spark: SparkSession, root: str) -> DataFrame:
-    return obs.decode_field(tables.observations(spark, root), "sea_level_pressure_hpa")
+    return obs.decode_pressure(tables.observations(spark, root))
 
 
 def bronze_rows(spark: SparkSession, root: str) -> DataFrame:

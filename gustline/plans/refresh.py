@@ -91,7 +91,7 @@ def build_all(spark: SparkSession, root: str, bronze_path: str, silver_path: str
     layers.write_layer(obs.silver(written, station_master(spark, root)), silver_path)
 
 
-def refresh(spark: SparkSession, root: str, bronze_path: str, silver_path: str, force_years=()) -> list[int]:
+def refresh_partitions(spark: SparkSession, root: str, bronze_path: str, silver_path: str, force_years=()) -> list[int]:
     """Bring bronze and silver up to the current listing; returns the rebuilt report years.
 
     When the layers do not exist yet they are first built from the previous

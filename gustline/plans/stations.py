@@ -69,7 +69,7 @@ def year_histogram(spark: SparkSession, root: str) -> DataFrame:
 
 def preview(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     """The first n master stations by id."""
-    return station_master(spark, root).orderBy("station_id").limit(n)
+    return profile.preview(station_master(spark, root), n)
 
 
 def filter_window_overlap(spark: SparkSession, root: str) -> DataFrame:

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gustline.plans import archive, layers, reports, stations
-from gustline.plans.refresh import rebuild, refresh
+from gustline.plans.refresh import rebuild, refresh_partitions
 from gustline.sources import archive as arc
 from gustline.sources import layers as layer_io
 from gustline.sources import tables
@@ -78,7 +78,7 @@ def test_refresh_rebuilds_changed_years_to_a_full_build(spark):
     root = table_root("sf0.01")
     base = tempfile.mkdtemp(prefix="refresh-")
     bronze, silver = f"{base}/bronze", f"{base}/silver"
-    years = refresh(spark, root, bronze, silver)
+    years = refresh_partitions(spark, root, bronze, silver)
     assert years, "the listings differ, so some years are rebuilt"
     cols = ["station_id", "obs_ts", "wind_speed_ms", "temperature_c", "year"]
     full = layers.bronze_rows(spark, root)
@@ -88,10 +88,10 @@ def test_refresh_rebuilds_changed_years_to_a_full_build(spark):
         full_silver, cols)
     # A rerun against the same listing rewrites nothing.
     stamps = {p: os.path.getmtime(p) for p in glob.glob(f"{bronze}/**/*.parquet", recursive=True)}
-    assert refresh(spark, root, bronze, silver) == []
+    assert refresh_partitions(spark, root, bronze, silver) == []
     assert stamps == {p: os.path.getmtime(p) for p in glob.glob(f"{bronze}/**/*.parquet", recursive=True)}
     # A forced year is rebuilt and leaves the tables equal to the full build.
-    assert refresh(spark, root, bronze, silver, force_years=[2019]) != []
+    assert refresh_partitions(spark, root, bronze, silver, force_years=[2019]) != []
     assert _frame_rows(layer_io.read_layer(spark, bronze, layer_io.BRONZE_SCHEMA), cols) == _frame_rows(full, cols)
 
 
@@ -105,7 +105,7 @@ def test_refresh_restarted_after_a_partial_run_ends_in_the_same_tables(spark):
     build_all(spark, root, bronze, silver, arc.previous_listing(listings))
     years = affected_years(spark, root)
     rebuild(spark, root, years[:1], bronze, silver, arc.current_listing(listings))  # stopped after one year
-    refresh(spark, root, bronze, silver)
+    refresh_partitions(spark, root, bronze, silver)
     cols = ["station_id", "obs_ts", "wind_speed_ms", "year"]
     assert _frame_rows(layer_io.read_layer(spark, bronze, layer_io.BRONZE_SCHEMA), cols) == _frame_rows(
         layers.bronze_rows(spark, root), cols)
