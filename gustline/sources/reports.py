@@ -65,9 +65,11 @@ def scan_observations(reports: DataFrame, inventory: DataFrame) -> DataFrame:
 
 def pruned_files(inventory: DataFrame, years, stations: DataFrame | None) -> DataFrame:
     """Inventory rows in the chosen years (directory year) and, if given, the chosen stations."""
+    from gustline.operators.joins import join_dimension
+
     chosen = inventory.where(F.col("year").isin([str(y) for y in years]))
     if stations is not None:
-        chosen = chosen.join(F.broadcast(stations.select("station_id").distinct()), "station_id", "left_semi")
+        chosen = join_dimension(chosen, stations.select("station_id").distinct(), "station_id", "left_semi")
     return chosen
 
 
@@ -82,10 +84,8 @@ def read_archive_csv(spark: SparkSession, files: list[tuple[str, list[str]]]) ->
     """Read archive CSV files, binding each file's columns by its own header.
 
     ``files`` pairs each file URI with its header.  Files sharing a header are
-    read in one scan.  ``line_no`` is the line's position within its file:
-    the CSV reader keeps lines of a file in order within a split, and the row
-    position within the file is computed with a window over the file path
-    ordered by the split start and a monotonically increasing id.
+    read in one scan, and the scans are unioned by name.  ``line_no`` is the
+    row's position within its file; see ``number_lines``.
     """
     groups: dict[tuple[str, ...], list[str]] = defaultdict(list)
     for uri, header in files:
@@ -100,13 +100,11 @@ def read_archive_csv(spark: SparkSession, files: list[tuple[str, list[str]]]) ->
             .option("mode", "PERMISSIVE")
             .csv(uris)
         )
-        df = df.select(
+        frames.append(number_lines(df.select(
             *[F.col(f"`{c}`").alias(c.lower()) for c in header],
-            F.col("_metadata.file_path").alias("_uri"),
-            F.col("_metadata.file_block_start").alias("_block"),
-            F.monotonically_increasing_id().alias("_seq"),
-        )
-        frames.append(df)
+            F.col("_metadata.file_path").alias("source_file"),
+            F.col("_metadata.file_block_start").alias("__block"),
+        )))
     if not frames:
         return spark.createDataFrame([], T.StructType(
             [T.StructField("source_file", T.StringType()), T.StructField("line_no", T.LongType())]
@@ -114,11 +112,31 @@ def read_archive_csv(spark: SparkSession, files: list[tuple[str, list[str]]]) ->
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)
+    return scan_columns(out)
+
+
+def number_lines(rows: DataFrame) -> DataFrame:
+    """Add ``line_no``, each row's 1-based position within its file, without grouping a file in one task.
+
+    A file is read in splits (``__block`` = the split's start offset) and a
+    split's lines are read in order within one task, so a row's position is
+    the number of rows in the file's earlier splits plus its position within
+    its split.  Only the small per-split counts are aggregated and joined
+    back; no task ever holds a whole file.
+    """
+    from gustline.operators.joins import join_dimension
     from pyspark.sql import Window
 
-    w = Window.partitionBy("_uri").orderBy("_block", "_seq")
-    out = out.withColumn("line_no", F.row_number().over(w).cast("long")).withColumn("source_file", F.col("_uri"))
-    return scan_columns(out)
+    seq = rows.withColumn("__seq", F.monotonically_increasing_id())
+    splits = seq.groupBy("source_file", "__block").agg(
+        F.min("__seq").alias("__first"), F.count("*").alias("__n"))
+    earlier = Window.partitionBy("source_file").orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("source_file", "__block", "__first",
+                            F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__offset"))
+    numbered = join_dimension(seq, offsets, ["source_file", "__block"], "inner")
+    return numbered.withColumn(
+        "line_no", (F.col("__offset") + F.col("__seq") - F.col("__first") + 1).cast("long")
+    ).drop("__seq", "__first", "__offset", "__block")
 
 
 def missing_core_columns(header: list[str]) -> list[str]:

@@ -233,3 +233,25 @@ def test_gold_rebuild_on_unchanged_input_is_identical(spark):
         b = spark.read.parquet(second[name])
         assert a.count() == b.count() > 0
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_line_numbers_span_splits_of_a_large_file(spark):
+    """A file read in many splits is numbered 1..n in file order."""
+    base = tempfile.mkdtemp(prefix="split-archive-")
+    path = os.path.join(base, "archive/2019/C0000399999.csv")
+    os.makedirs(os.path.dirname(path))
+    header = ["STATION", "DATE", "NAME", "WND"]
+    with open(path, "w", newline="") as fh:
+        w = csv.writer(fh, quoting=csv.QUOTE_ALL)
+        w.writerow(header)
+        for i in range(20000):
+            w.writerow(["C0000399999", f"2019-01-01T00:00:{i % 60:02d}", f"SITE {i}, TX US", f"{i % 360:03d},1,N,0050,1"])
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+        back = read_archive_csv(spark, [("file://" + path, header)])
+        rows = back.select("line_no", "name").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert sorted(r["line_no"] for r in rows) == list(range(1, 20001))
+    assert all(r["name"] == f"SITE {r['line_no'] - 1}, TX US" for r in rows)
