@@ -19,6 +19,7 @@ def file_inventory(spark: SparkSession, root: str) -> DataFrame:
 
 
 def archive_years(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct years of the archive's directory layout."""
     return arc.archive_years(file_inventory(spark, root))
 
 

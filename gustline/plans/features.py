@@ -13,18 +13,22 @@ CUTOFF = "2020-07-01 00:00:00"
 
 
 def lag_features(spark: SparkSession, root: str) -> DataFrame:
+    """Wind speed exactly 1 and 24 hours earlier at the same station."""
     return ft.lag_features(hourly_with_index(spark, root))
 
 
 def rolling_features(spark: SparkSession, root: str) -> DataFrame:
+    """Trailing 24-hour mean, stddev and count of hourly wind speed per station."""
     return ft.rolling_features(hourly_with_index(spark, root))
 
 
 def calendar_features(spark: SparkSession, root: str) -> DataFrame:
+    """UTC hour of day, weekday, month and season of each station hour."""
     return ft.calendar_features(hourly_with_index(spark, root))
 
 
 def horizon_targets(spark: SparkSession, root: str) -> DataFrame:
+    """Wind speed exactly 24, 48 and 72 hours after each station hour."""
     return ft.horizon_targets(hourly_with_index(spark, root))
 
 
@@ -49,4 +53,5 @@ def split_table(spark: SparkSession, root: str, cutoff: str = CUTOFF, path: str
 
 
 def time_split(spark: SparkSession, root: str) -> DataFrame:
+    """Train/test label of each model-table row, split by time at the cutoff."""
     return split_table(spark, root).select("station_id", "hour_ts", "horizon_h", "split")

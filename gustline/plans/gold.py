@@ -30,14 +30,17 @@ def persisted_hourly(spark: SparkSession, root: str, path: str | None = None) ->
 
 
 def station_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """The gold station-hour table: wind and supporting weather per station and UTC hour."""
     return hourly_with_index(spark, root).select(*gold.STATION_HOURLY_COLUMNS)
 
 
 def hourly_grid(spark: SparkSession, root: str) -> DataFrame:
+    """Every hour of each station's reporting span, gaps marked unobserved."""
     return gold.hourly_grid(hourly_with_index(spark, root))
 
 
 def wind_potential(spark: SparkSession, root: str) -> DataFrame:
+    """Wind power density of each station hour."""
     return gold.wind_potential(hourly_with_index(spark, root)).select(
         "station_id", "hour_ts", "wind_speed_ms", "power_density_wm2")
 
@@ -47,22 +50,27 @@ def _daily(spark: SparkSession, root: str) -> DataFrame:
 
 
 def station_daily(spark: SparkSession, root: str) -> DataFrame:
+    """The gold station-day table of wind speed and power density."""
     return _daily(spark, root)
 
 
 def region_daily(spark: SparkSession, root: str) -> DataFrame:
+    """The gold region-day table: station-day means per state and day."""
     return gold.region_daily(_daily(spark, root))
 
 
 def region_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """The gold region-month table: station-day means per state and month."""
     return gold.region_monthly(_daily(spark, root))
 
 
 def state_wind_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """The three states with the highest mean power density in each month."""
     return gold.state_wind_ranking(region_monthly(spark, root))
 
 
 def station_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each year's hours with a usable wind report, per station."""
     return gold.station_coverage(hourly_with_index(spark, root))
 
 

@@ -14,34 +14,42 @@ from gustline.sources.workspace import new_run_dir
 
 
 def core_projection(spark: SparkSession, root: str) -> DataFrame:
+    """The fifteen core report columns, positions typed, optional families dropped."""
     return obs.core_projection(tables.observations(spark, root))
 
 
 def observation_time(spark: SparkSession, root: str) -> DataFrame:
+    """Each report's UTC time and year, parsed from its DATE text."""
     return obs.observation_time(tables.observations(spark, root))
 
 
 def decode_wind(spark: SparkSession, root: str) -> DataFrame:
+    """Wind direction, type, speed and flags of every report."""
     return obs.decode_wind(tables.observations(spark, root))
 
 
 def decode_temperature(spark: SparkSession, root: str) -> DataFrame:
+    """Air temperature (degrees C) and flag of every report."""
     return obs.decode_temperature(tables.observations(spark, root))
 
 
 def decode_dew_point(spark: SparkSession, root: str) -> DataFrame:
+    """Dew point (degrees C) and flag of every report."""
     return obs.decode_dew_point(tables.observations(spark, root))
 
 
 def decode_visibility(spark: SparkSession, root: str) -> DataFrame:
+    """Visibility (m) and flag of every report."""
     return obs.decode_visibility(tables.observations(spark, root))
 
 
 def decode_ceiling(spark: SparkSession, root: str) -> DataFrame:
+    """Ceiling height (m) and flag of every report."""
     return obs.decode_ceiling(tables.observations(spark, root))
 
 
 def decode_pressure(spark: SparkSession, root: str) -> DataFrame:
+    """Sea-level pressure (hPa) and flag of every report."""
     return obs.decode_pressure(tables.observations(spark, root))
 
 
@@ -72,8 +80,10 @@ def build_silver(spark: SparkSession, root: str, silver_path: str | None = None,
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per measurement: missing, rejected, implausible and usable counts, with usable statistics."""
     return profile.quality_report(bronze_rows(spark, root))
 
 
 def column_sparsity(spark: SparkSession, root: str) -> DataFrame:
+    """Fill rate of each raw report column, to show which optional fields are too sparse."""
     return profile.column_sparsity(tables.observations(spark, root), RAW_TEXT_COLUMNS)

@@ -15,18 +15,22 @@ from gustline.sources.workspace import new_run_dir
 
 
 def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per observation month: rows, rows over 1 and 7 days late, and the largest delay."""
     return rp.late_arrival_report(tables.observations(spark, root))
 
 
 def approx_speed_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th percentile of usable wind speed per station."""
     return rp.approx_speed_quantiles(drop_unusable_wind(silver_rows(spark, root)))
 
 
 def approx_reporting_stations(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate count of stations reporting usable wind per state and month."""
     return rp.approx_reporting_stations(drop_unusable_wind(silver_rows(spark, root)))
 
 
 def repeated_rows_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per archive file: rows, distinct rows and exact repeats (re-deliveries)."""
     return rp.repeated_rows_report(tables.observations(spark, root))
 
 

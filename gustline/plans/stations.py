@@ -35,35 +35,43 @@ def build_station_master(spark: SparkSession, root: str, export_path: str | None
 
 
 def scope_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Stations left after each cumulative scope filter, in filter order."""
     return profile.scope_funnel(load_stations(spark, root))
 
 
 def master_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the funnel's final count equals the composed master's row count."""
     stations = load_stations(spark, root)
     return profile.master_reconcile(profile.scope_funnel(stations), st.station_master(stations))
 
 
 def country_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Top ten countries by loaded stations (a missing country is its own group)."""
     return profile.country_counts(load_stations(spark, root))
 
 
 def state_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Top 25 states by master stations."""
     return profile.state_counts(station_master(spark, root))
 
 
 def selected_state_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Master stations in each of the four development states that has any."""
     return profile.selected_state_counts(station_master(spark, root))
 
 
 def describe_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Count, mean, stddev, min, quartiles and max of master coordinates and listing years."""
     return profile.describe_columns(station_master(spark, root))
 
 
 def year_span(spark: SparkSession, root: str) -> DataFrame:
+    """Earliest begin year and latest end year among master stations."""
     return profile.year_span(station_master(spark, root))
 
 
 def year_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Thirty equal-width bins of master begin and end years."""
     return profile.year_histogram(station_master(spark, root))
 
 
@@ -73,14 +81,17 @@ def preview(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
 
 
 def filter_window_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Master stations whose listing years overlap the project window 1995 to 2025."""
     return st.filter_window_overlap(station_master(spark, root))
 
 
 def filter_states_window(spark: SparkSession, root: str) -> DataFrame:
+    """Master stations of the development states overlapping 2018 to 2020."""
     return st.filter_states_window(station_master(spark, root))
 
 
 def dev_subset(spark: SparkSession, root: str, n: int = 150, seed: int = 42) -> DataFrame:
+    """About 150 development stations spread evenly over the development states, repeatable by seed."""
     return st.dev_subset(st.filter_states_window(station_master(spark, root)), n, seed)
 
 

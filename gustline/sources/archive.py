@@ -37,13 +37,13 @@ def path_station(path: F.Column) -> F.Column:
 
 def current_listing(listings: DataFrame) -> DataFrame:
     """Rows of the most recent listing (greatest ``listed_at``)."""
-    latest = listings.agg(F.max("listed_at").alias("latest_listed_at"))
+    latest = listings.agg(F.max("listed_at").alias("latest_listed_at"))  # a single row
     return listings.join(F.broadcast(latest), F.col("listed_at") == F.col("latest_listed_at"), "left_semi")
 
 
 def previous_listing(listings: DataFrame) -> DataFrame:
     """Rows of the oldest listing (smallest ``listed_at``)."""
-    earliest = listings.agg(F.min("listed_at").alias("earliest_listed_at"))
+    earliest = listings.agg(F.min("listed_at").alias("earliest_listed_at"))  # a single row
     return listings.join(F.broadcast(earliest), F.col("listed_at") == F.col("earliest_listed_at"), "left_semi")
 
 
