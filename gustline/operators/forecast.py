@@ -161,3 +161,16 @@ def state_power_outlook(forecasts: DataFrame, stations: DataFrame) -> DataFrame:
         F.avg(PREDICTION).alias("mean_predicted_wind_speed_ms"),
         F.avg("predicted_power_density_wm2").alias("mean_predicted_power_density_wm2"),
     )
+
+
+def forecast_error_by_state(predictions: DataFrame, stations: DataFrame) -> DataFrame:
+    """RMSE, MAE and row count per model, state and horizon of test-row predictions."""
+    from gustline.operators.joins import join_dimension
+
+    with_state = join_dimension(predictions, stations.select("station_id", "state"), "station_id", "inner")
+    e = F.col(PREDICTION) - F.col(LABEL)
+    return with_state.groupBy("model", "state", "horizon_h").agg(
+        F.count("*").alias("n_rows"),
+        F.sqrt(F.avg(e * e)).alias("rmse"),
+        F.avg(F.abs(e)).alias("mae"),
+    )

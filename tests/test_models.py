@@ -150,3 +150,18 @@ def test_score_latest_uses_the_best_model(spark):
     for r in rows:
         if r["model"] == "linear":
             assert r[fc.PREDICTION] == pytest.approx(linear[(r["station_id"], r["horizon_h"])], rel=1e-6)
+
+
+def test_errors_by_state_add_up_to_the_overall_metrics(spark, trained):
+    from gustline.plans.stations import station_master
+
+    _, preds = trained
+    overall = {(r["model"], r["horizon_h"]): r for r in fc.forecast_metrics(preds).collect()}
+    by_state = fc.forecast_error_by_state(preds, station_master(spark, table_root(ROOT_SCALE))).collect()
+    for (model, h), m in overall.items():
+        parts = [r for r in by_state if r["model"] == model and r["horizon_h"] == h]
+        assert sum(r["n_rows"] for r in parts) == m["n_rows"]
+        sq = sum(r["n_rows"] * r["rmse"] ** 2 for r in parts)
+        assert sq == pytest.approx(m["n_rows"] * m["rmse"] ** 2, rel=1e-9)
+        ab = sum(r["n_rows"] * r["mae"] for r in parts)
+        assert ab == pytest.approx(m["n_rows"] * m["mae"], rel=1e-9)
