@@ -53,13 +53,18 @@ def scan_station_history(spark: SparkSession, root: str) -> DataFrame:
 def read_listing_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a station listing CSV (header line, every value as text).
 
-    ``line_no`` is the data line's position in file order, taken from the
-    scan before any shuffle so it is stable for one file.
+    ``line_no`` is the data line's position in the file, numbered per split
+    so the listing is never gathered into one task.
     """
+    from gustline.sources.reports import number_lines
+
     if not os.path.exists(path) and "://" not in path:
         raise FileNotFoundError(f"station listing not found: {path}")
     raw = spark.read.csv(path, header=True, inferSchema=False, quote='"')
-    renamed = raw.select([F.col(f"`{c}`").alias(CSV_HEADER_NAMES.get(c, c.lower())) for c in raw.columns])
+    renamed = raw.select(
+        *[F.col(f"`{c}`").alias(CSV_HEADER_NAMES.get(c, c.lower())) for c in raw.columns],
+        F.col("_metadata.file_path").alias("source_file"),
+        F.col("_metadata.file_block_start").alias("__block"),
+    )
     require_columns(renamed)
-    numbered = renamed.withColumn("line_no", F.monotonically_increasing_id() + 1)
-    return select_listing(numbered)
+    return select_listing(number_lines(renamed))

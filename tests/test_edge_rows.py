@@ -272,3 +272,21 @@ def test_missing_listing_table_raises_file_not_found(spark, tmp_path):
 
     with pytest.raises(FileNotFoundError):
         scan_station_history(spark, str(tmp_path))
+
+
+def test_listing_csv_is_read_as_text_with_line_numbers(spark, tmp_path):
+    from gustline.sources.station_listing import read_listing_csv
+
+    path = tmp_path / "isd-history.csv"
+    path.write_text(
+        '"USAF","WBAN","STATION NAME","CTRY","STATE","ICAO","LAT","LON","ELEV(M)","BEGIN","END"\n'
+        '"007026","00123","FIRST","US","TX","","+31.000","-100.000","+0010.0","20000101","20201231"\n'
+        '" 720001","99999","SECOND, WITH COMMA","US"," CA","","+35.000","-120.000","-0999.0","19990230",""\n'
+    )
+    rows = read_listing_csv(spark, str(path)).orderBy("line_no").collect()
+    assert [r["line_no"] for r in rows] == [1, 2]
+    assert rows[0]["usaf"] == "007026" and rows[1]["station_name"] == "SECOND, WITH COMMA"
+    assert rows[1]["usaf"] == " 720001" and rows[1]["state"] == " CA"
+    loaded = {r["station_id"]: r for r in st.load_stations(read_listing_csv(spark, str(path))).collect()}
+    assert set(loaded) == {"00702600123", "72000199999"}
+    assert loaded["72000199999"]["begin_year"] is None and loaded["72000199999"]["elevation_m"] == -999.0
