@@ -75,3 +75,30 @@ def refresh_changed_years(spark: SparkSession, root: str, bronze_path: str | Non
     base = new_run_dir(spark, "refresh")
     refresh_partitions(spark, root, bronze_path or f"{base}/bronze", silver_path or f"{base}/silver", force_years)
     return summary.select("year", "n_new", "n_changed", "n_removed")
+
+
+def reports_from_folder(spark: SparkSession, archive_root: str) -> DataFrame:
+    """Report rows of a live CSV archive folder, each file bound by its own header.
+
+    Files are listed and their first lines read inside tasks; only the file
+    URIs and headers (metadata, one entry per file) come back to group the
+    files by header layout for the CSV scans.  ``source_file`` is the path
+    relative to the archive root, as in the listings.
+    """
+    inventory = arc.inventory_folder(spark, archive_root)
+    headers = arc.read_headers(inventory)
+    files = [(r["uri"], list(r["header"])) for r in
+             inventory.join(headers, "path").select("uri", "header").collect()]
+    reports = rep.read_archive_csv(spark, files)
+    relative = inventory.select(F.col("uri").alias("source_file"), F.col("path").alias("__rel"))
+    from gustline.operators.joins import join_dimension
+
+    return join_dimension(reports, relative, "source_file", "inner").withColumn(
+        "source_file", F.col("__rel")).drop("__rel").select(*rep.SCAN_COLUMNS)
+
+
+def bronze_from_folder(spark: SparkSession, archive_root: str, bronze_path: str | None = None) -> DataFrame:
+    """Decode a live CSV archive folder into the bronze layer (Parquet by year) and return it read back."""
+    path = bronze_path or new_run_dir(spark, "bronze")
+    layers.write_layer(obs.bronze(reports_from_folder(spark, archive_root)), path)
+    return layers.read_layer(spark, path, layers.BRONZE_SCHEMA).select(*obs.BRONZE_COLUMNS)

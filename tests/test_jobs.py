@@ -157,9 +157,8 @@ def test_scan_pruned_reads_only_chosen_files(spark):
     assert all("/2019/" in f for f in files)
 
 
-def test_csv_archive_round_trip(spark):
-    """Reports written as CSV files with differing headers read back column for column."""
-    root = table_root("sf0.001")
+def write_csv_archive(spark, root):
+    """Write the current archive files of a table set as CSV files under a fresh folder."""
     listing = arc.current_listing(tables.file_listings(spark, root))
     headers = {r["path"]: list(r["header"]) for r in arc.csv_files(listing).select("path", "header").distinct().collect()}
     rows = tables.observations(spark, root).orderBy("source_file", "line_no").collect()
@@ -178,6 +177,13 @@ def test_csv_archive_round_trip(spark):
                 d = r.asDict()
                 w.writerow([d.get(h.lower()) or "" for h in header])
         files.append(("file://" + full, header))
+    return base, files, headers, rows
+
+
+def test_csv_archive_round_trip(spark):
+    """Reports written as CSV files with differing headers read back column for column."""
+    root = table_root("sf0.001")
+    base, files, headers, rows = write_csv_archive(spark, root)
     back = read_archive_csv(spark, files)
     got = sorted(
         (r["source_file"].split(base + "/")[-1],) + tuple(r[c] or "" for c in RAW_TEXT_COLUMNS)
@@ -255,3 +261,13 @@ def test_line_numbers_span_splits_of_a_large_file(spark):
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert sorted(r["line_no"] for r in rows) == list(range(1, 20001))
     assert all(r["name"] == f"SITE {r['line_no'] - 1}, TX US" for r in rows)
+
+
+def test_bronze_from_a_csv_folder_matches_the_table_path(spark):
+    root = table_root("sf0.001")
+    base, _, _, _ = write_csv_archive(spark, root)
+    from_folder = archive.bronze_from_folder(spark, base, tempfile.mkdtemp(prefix="bronze-csv-") + "/b")
+    from_table = layers.bronze_rows(spark, root)
+    cols = ["station_id", "obs_ts", "year", "wind_direction_deg", "wind_speed_ms", "temperature_c",
+            "visibility_m", "sea_level_pressure_hpa", "pressure_qc"]
+    assert _frame_rows(from_folder, cols) == _frame_rows(from_table, cols)
