@@ -1,10 +1,14 @@
 """Time-series features and forecast targets over the station-hour table.
 
-All windows share ``partitionBy(station_id).orderBy(hour_index)`` with
-*range* frames in whole hours, so a gap is never mistaken for the previous
-row, and Spark sorts the hourly table once for all of them.  A station's
-partition holds at most one row per clock hour, so its size is bounded by
-the calendar (8,784 rows a year) however many raw reports the station filed.
+All windows use *range* frames in whole hours, so a gap is never mistaken
+for the previous row.  They do not run over a station's whole history:
+each station hour is assigned to a bucket of ``BUCKET_HOURS`` clock hours,
+and the rows within the look-back or look-ahead of a bucket's edge are also
+copied into the neighbouring bucket as halo rows.  The windows then run per
+(station, bucket) and only each bucket's own rows are kept, which gives the
+same values as one window over the whole station while capping every group
+at a bucket plus its halos, however long a station reports.  All windows of
+one step share one exchange and one sort.
 """
 
 from __future__ import annotations
@@ -19,6 +23,9 @@ HORIZONS = (24, 48, 72)
 LAGS = (1, 24)
 ROLLING_HOURS = 24
 
+# Hours per window bucket (30 days); halo rows add (look-back + look-ahead) / BUCKET_HOURS.
+BUCKET_HOURS = 720
+
 # Default model features: current speed, its history, calendar and location.
 FEATURES = (
     "wind_speed_ms", "wind_speed_lag_1h", "wind_speed_lag_24h", "wind_speed_mean_24h",
@@ -28,7 +35,32 @@ FEATURES = (
 
 
 def _station_hours() -> Window:
-    return Window.partitionBy("station_id").orderBy("hour_index")
+    return Window.partitionBy("station_id", "__bucket").orderBy("hour_index")
+
+
+def with_halo(hourly: DataFrame, back: int, ahead: int, bucket_hours: int = BUCKET_HOURS) -> DataFrame:
+    """Station hours tagged with their bucket, plus halo copies for the neighbouring buckets.
+
+    A row is copied to the previous bucket when it lies within ``ahead``
+    hours of its own bucket's start, and to the next bucket when it lies
+    within ``back`` hours of its end.  ``__own`` marks the original rows.
+    """
+    if back >= bucket_hours or ahead >= bucket_hours:
+        raise ValueError("look-back and look-ahead must be shorter than a bucket")
+    bucket = F.floor(F.col("hour_index") / bucket_hours)
+    pos = F.col("hour_index") - bucket * bucket_hours
+    copies = F.array(
+        F.struct(bucket.alias("b"), F.lit(True).alias("own")),
+        F.when(pos < ahead, F.struct((bucket - 1).alias("b"), F.lit(False).alias("own"))),
+        F.when(pos >= bucket_hours - back, F.struct((bucket + 1).alias("b"), F.lit(False).alias("own"))),
+    )
+    tagged = hourly.withColumn("__copy", F.explode(F.filter(copies, lambda c: c.isNotNull())))
+    return tagged.withColumn("__bucket", F.col("__copy.b")).withColumn("__own", F.col("__copy.own")).drop("__copy")
+
+
+def own_rows(df: DataFrame) -> DataFrame:
+    """Drop the halo copies once the windows are computed."""
+    return df.where(F.col("__own")).drop("__own", "__bucket")
 
 
 def _value_at_offset(col: str, hours: int) -> F.Column:
@@ -60,11 +92,15 @@ def calendar_columns() -> list[F.Column]:
 
 
 def lag_features(hourly: DataFrame, lags=LAGS) -> DataFrame:
-    return hourly.select("station_id", "hour_ts", "wind_speed_ms", *lag_columns(lags))
+    """Wind speed exactly k hours earlier at the same station, for each k in ``lags``."""
+    rows = with_halo(hourly, max(lags), 0)
+    return own_rows(rows.select("station_id", "hour_ts", "wind_speed_ms", *lag_columns(lags), "__own", "__bucket"))
 
 
 def rolling_features(hourly: DataFrame, hours: int = ROLLING_HOURS) -> DataFrame:
-    return hourly.select("station_id", "hour_ts", *rolling_columns(hours))
+    """Trailing ``hours``-hour mean, sample stddev and count of wind speed, current hour included."""
+    rows = with_halo(hourly, hours - 1, 0)
+    return own_rows(rows.select("station_id", "hour_ts", *rolling_columns(hours), "__own", "__bucket"))
 
 
 def calendar_features(hourly: DataFrame) -> DataFrame:
@@ -84,7 +120,9 @@ def _target_structs(horizons) -> F.Column:
 
 def horizon_targets(hourly: DataFrame, horizons=HORIZONS) -> DataFrame:
     """One row per station hour and horizon with the speed exactly that many hours later."""
-    with_targets = hourly.select("station_id", "hour_ts", _target_structs(horizons).alias("__t"))
+    rows = with_halo(hourly, 0, max(horizons))
+    with_targets = own_rows(rows.select("station_id", "hour_ts", _target_structs(horizons).alias("__t"),
+                                        "__own", "__bucket"))
     return with_targets.select("station_id", "hour_ts", F.inline("__t"))
 
 
@@ -94,21 +132,23 @@ def feature_rows(hourly: DataFrame, stations: DataFrame) -> DataFrame:
     ``stations`` supplies latitude, longitude and elevation; it is joined
     after the windows so it adds no exchange on the hourly table.
     """
-    feats = hourly.select(
+    rows = with_halo(hourly, max(max(LAGS), ROLLING_HOURS - 1), 0)
+    feats = own_rows(rows.select(
         "station_id", "hour_ts", "hour_index", "wind_speed_ms",
-        *lag_columns(), *rolling_columns(), *calendar_columns(),
-    )
+        *lag_columns(), *rolling_columns(), *calendar_columns(), "__own", "__bucket",
+    ))
     loc = stations.select("station_id", "latitude", "longitude", "elevation_m")
     return join_dimension(feats, loc, "station_id", "inner")
 
 
 def model_table(hourly: DataFrame, stations: DataFrame, horizons=HORIZONS) -> DataFrame:
     """Features plus targets per (station, hour, horizon); rows missing any feature or target dropped."""
-    windowed = hourly.select(
+    rows = with_halo(hourly, max(max(LAGS), ROLLING_HOURS - 1), max(horizons))
+    windowed = own_rows(rows.select(
         "station_id", "hour_ts", "hour_index", "wind_speed_ms",
         *lag_columns(), *rolling_columns(), *calendar_columns(),
-        _target_structs(horizons).alias("__t"),
-    )
+        _target_structs(horizons).alias("__t"), "__own", "__bucket",
+    ))
     feats = windowed.select(*[c for c in windowed.columns if c != "__t"], F.inline("__t"))
     loc = stations.select("station_id", "latitude", "longitude", "elevation_m")
     table = join_dimension(feats, loc, "station_id", "inner")

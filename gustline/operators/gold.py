@@ -57,16 +57,29 @@ def wind_potential(hourly: DataFrame, air_density: float = AIR_DENSITY) -> DataF
     return hourly.withColumn("power_density_wm2", power_density(F.col("wind_speed_ms"), air_density))
 
 
-def hourly_grid(hourly: DataFrame) -> DataFrame:
+# Hours per bucket when a station's hours are generated or scanned in pieces.
+GRID_BUCKET_HOURS = 720
+
+
+def hourly_grid(hourly: DataFrame, bucket_hours: int = GRID_BUCKET_HOURS) -> DataFrame:
     """Every hour from each station's first to last reported hour, gaps marked unobserved.
 
-    The per-station span is one grouped min/max; the grid is generated
-    per station with ``sequence`` and joined back on (station, hour), so the
-    join spreads over hours rather than piling a station into one task.
+    The per-station span is one grouped min/max.  The span is cut into
+    buckets, the (small) bucket list is spread over tasks, and each task
+    generates its buckets' hours, so no task generates a whole station's
+    history; the grid is joined back to the observed hours on (station, hour).
     """
     spans = hourly.groupBy("station_id").agg(
         F.min("hour_index").alias("__first"), F.max("hour_index").alias("__last"))
-    grid = spans.select("station_id", F.explode(F.sequence("__first", "__last")).alias("hour_index"))
+    buckets = spans.select(
+        "station_id", "__first", "__last",
+        F.explode(F.sequence(F.floor(F.col("__first") / bucket_hours),
+                             F.floor(F.col("__last") / bucket_hours))).alias("__b"),
+    ).repartition("station_id", "__b")
+    grid = buckets.select("station_id", F.explode(F.sequence(
+        F.greatest(F.col("__first"), F.col("__b") * bucket_hours),
+        F.least(F.col("__last"), F.col("__b") * bucket_hours + bucket_hours - 1),
+    )).alias("hour_index"))
     observed = hourly.select("station_id", "hour_index", "n_obs", "wind_speed_ms", F.lit(True).alias("__seen"))
     joined = grid.join(observed, ["station_id", "hour_index"], "left")
     return joined.select(
@@ -159,25 +172,38 @@ def diurnal_wind_profile(hourly_potential: DataFrame) -> DataFrame:
     )
 
 
-def station_gap_report(hourly: DataFrame) -> DataFrame:
+def station_gap_report(hourly: DataFrame, bucket_hours: int = GRID_BUCKET_HOURS) -> DataFrame:
     """Per station: reporting span, observed hours, number of gaps and the longest gap in hours.
 
-    A gap is a run of missing clock hours between two reported hours.  The
-    previous reported hour comes from a window over the station's hours,
-    whose size is bounded by the calendar.
+    A gap is a run of missing clock hours between two reported hours.  Gaps
+    inside a bucket of hours come from a window per (station, bucket); gaps
+    that cross bucket edges come from a window over the per-bucket first and
+    last hours, a table of at most one row per station and bucket.  No step
+    orders a station's whole history in one task.
     """
     from pyspark.sql import Window
 
-    w = Window.partitionBy("station_id").orderBy("hour_index")
-    gaps = hourly.select(
-        "station_id", "hour_ts", "hour_index",
-        (F.col("hour_index") - F.lag("hour_index").over(w) - 1).alias("gap"),
+    bucket = F.floor(F.col("hour_index") / bucket_hours)
+    tagged = hourly.select("station_id", "hour_index", bucket.alias("__b"))
+    within = Window.partitionBy("station_id", "__b").orderBy("hour_index")
+    gaps = tagged.withColumn("gap", F.col("hour_index") - F.lag("hour_index").over(within) - 1)
+    per_bucket = gaps.groupBy("station_id", "__b").agg(
+        F.min("hour_index").alias("first"), F.max("hour_index").alias("last"), F.count("*").alias("n"),
+        F.count_if(F.col("gap") > 0).alias("n_gaps"), F.max("gap").alias("longest"),
     )
-    return gaps.groupBy("station_id").agg(
-        F.min("hour_ts").alias("first_hour_ts"),
-        F.max("hour_ts").alias("last_hour_ts"),
-        (F.max("hour_index") - F.min("hour_index") + 1).cast("long").alias("span_hours"),
-        F.count("*").alias("n_hours"),
-        F.count_if(F.col("gap") > 0).alias("n_gaps"),
-        F.coalesce(F.max("gap"), F.lit(0)).cast("long").alias("longest_gap_hours"),
+    across = Window.partitionBy("station_id").orderBy("__b")
+    edges = per_bucket.withColumn("edge_gap", F.col("first") - F.lag("last").over(across) - 1)
+    summary = edges.groupBy("station_id").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n").alias("n"),
+        (F.sum("n_gaps") + F.count_if(F.col("edge_gap") > 0)).alias("n_gaps"),
+        F.greatest(F.coalesce(F.max("longest"), F.lit(0)), F.coalesce(F.max("edge_gap"), F.lit(0))).alias("longest"),
+    )
+    return summary.select(
+        "station_id",
+        hour_from_index(F.col("first")).alias("first_hour_ts"),
+        hour_from_index(F.col("last")).alias("last_hour_ts"),
+        (F.col("last") - F.col("first") + 1).cast("long").alias("span_hours"),
+        F.col("n").cast("long").alias("n_hours"),
+        F.col("n_gaps").cast("long").alias("n_gaps"),
+        F.col("longest").cast("long").alias("longest_gap_hours"),
     )

@@ -290,3 +290,44 @@ def test_listing_csv_is_read_as_text_with_line_numbers(spark, tmp_path):
     loaded = {r["station_id"]: r for r in st.load_stations(read_listing_csv(spark, str(path))).collect()}
     assert set(loaded) == {"00702600123", "72000199999"}
     assert loaded["72000199999"]["begin_year"] is None and loaded["72000199999"]["elevation_m"] == -999.0
+
+
+def test_bucketed_gaps_and_grid_match_brute_force(spark):
+    hours = [0, 1, 2, 7, 8, 20, 21, 22, 23, 40]  # gaps of 4, 11 and 16 hours, crossing empty buckets
+    data = [("S", dt.datetime(2020, 1, 1) + dt.timedelta(hours=h), "TX", 1.0 + h, 10) for h in hours]
+    df = spark.createDataFrame(data, "station_id string, obs_ts timestamp_ntz, state string, "
+                                     "wind_speed_ms double, wind_direction_deg int")
+    for c in gold.SUPPORTING:
+        df = df.withColumn(c, F.lit(None).cast("double"))
+    h = gold.station_hourly(df)
+    for bucket in (3, 4, 5, 720):
+        r = gold.station_gap_report(h, bucket).first()
+        gaps = [b - a - 1 for a, b in zip(hours, hours[1:]) if b - a > 1]
+        assert (r["n_hours"], r["span_hours"], r["n_gaps"], r["longest_gap_hours"]) == (
+            len(hours), hours[-1] - hours[0] + 1, len(gaps), max(gaps))
+        grid = gold.hourly_grid(h, bucket).orderBy("hour_ts").collect()
+        assert len(grid) == hours[-1] - hours[0] + 1
+        assert [g["observed"] for g in grid] == [i in hours for i in range(hours[0], hours[-1] + 1)]
+
+
+def test_bucketed_windows_match_unbucketed_at_bucket_edges(spark):
+    hours = list(range(0, 100)) + list(range(130, 200))
+    data = [("S", dt.datetime(2020, 1, 1) + dt.timedelta(hours=h), "TX", float(h % 17), 10) for h in hours]
+    df = spark.createDataFrame(data, "station_id string, obs_ts timestamp_ntz, state string, "
+                                     "wind_speed_ms double, wind_direction_deg int")
+    for c in gold.SUPPORTING:
+        df = df.withColumn(c, F.lit(None).cast("double"))
+    h = gold.station_hourly(df)
+    speed = {hh: float(hh % 17) for hh in hours}
+    base = min(r["hour_ts"] for r in h.collect())
+    for r in ft.lag_features(h).collect():
+        k = int((r["hour_ts"] - base).total_seconds() // 3600)
+        assert r["wind_speed_lag_1h"] == speed.get(k - 1) and r["wind_speed_lag_24h"] == speed.get(k - 24)
+    for r in ft.horizon_targets(h).collect():
+        k = int((r["hour_ts"] - base).total_seconds() // 3600)
+        assert r["target_wind_speed_ms"] == speed.get(k + r["horizon_h"])
+    for r in ft.rolling_features(h).collect():
+        k = int((r["hour_ts"] - base).total_seconds() // 3600)
+        window = [speed[j] for j in range(k - 23, k + 1) if j in speed]
+        assert r["wind_speed_count_24h"] == len(window)
+        assert r["wind_speed_mean_24h"] == pytest.approx(sum(window) / len(window))
