@@ -15,7 +15,6 @@ is written repeats the same idempotent overwrites when restarted.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
