@@ -100,5 +100,5 @@ def reports_from_folder(spark: SparkSession, archive_root: str) -> DataFrame:
 def bronze_from_folder(spark: SparkSession, archive_root: str, bronze_path: str | None = None) -> DataFrame:
     """Decode a live CSV archive folder into the bronze layer (Parquet by year) and return it read back."""
     path = bronze_path or new_run_dir(spark, "bronze")
-    layers.write_layer(obs.bronze(reports_from_folder(spark, archive_root)), path)
+    layers.write_layer(obs.bronze(reports_from_folder(spark, archive_root), carry=("source_file",)), path)
     return layers.read_layer(spark, path, layers.BRONZE_SCHEMA).select(*obs.BRONZE_COLUMNS)

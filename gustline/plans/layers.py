@@ -64,9 +64,12 @@ def silver_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_bronze(spark: SparkSession, root: str, bronze_path: str | None = None) -> DataFrame:
-    """Write bronze as Parquet partitioned by year (overwriting) and return it read back."""
+    """Write bronze as Parquet partitioned by year (overwriting) and return it read back.
+
+    The persisted layer also keeps each row's archive file for incremental refreshes.
+    """
     path = bronze_path or new_run_dir(spark, "bronze")
-    layers.write_layer(bronze_rows(spark, root), path)
+    layers.write_layer(obs.bronze(scan_observations(spark, root), carry=("source_file",)), path)
     return layers.read_layer(spark, path, layers.BRONZE_SCHEMA).select(*obs.BRONZE_COLUMNS)
 
 

@@ -1,12 +1,14 @@
 """Incremental rebuild of the bronze and silver layers after the archive changes.
 
-Layers are partitioned by the report year.  A file of directory year Y can
-hold reports filed in the neighbouring years, so a change to it may touch
-partitions Y-1..Y+1; those are the partitions rebuilt for a changed or
-removed file, and for a new file the years its rows actually carry.  Each
-rebuilt partition is recomputed from all current rows of that report year
-(read with a pushed-down prefix filter on the report time) and written with
-a dynamic partition overwrite; a partition left without rows is emptied.
+Layers are partitioned by the report year, and a file may hold reports of
+several years.  The persisted bronze rows keep their archive file, so the
+partitions a changed or removed file used to feed are read from bronze
+itself, and those a changed or new file feeds now from its current rows;
+only those partitions are rebuilt.  Each is recomputed from all current rows
+of that report year (read with a pushed-down prefix filter on the report
+time; rows without a parseable time form the NULL-year partition) and
+written with a dynamic partition overwrite; a partition left without rows
+is emptied.
 
 A small log table records the listing a refresh completed.  A rerun against
 the same listing finds it and rewrites nothing; a run stopped before the log
@@ -41,42 +43,41 @@ def _log_path(bronze_path: str) -> str:
     return bronze_path.rstrip("/") + "_refresh_log"
 
 
-def affected_years(spark: SparkSession, root: str) -> list[int]:
-    """Report years whose partitions a change between the two listings may touch."""
+def affected_years(spark: SparkSession, root: str, bronze_path: str) -> list[int | None]:
+    """Report years (None for the NULL-year partition) whose rows a listing change touches."""
     listings = tables.file_listings(spark, root)
     changes = arc.listing_changes(listings)
-    by_dir = changes.where(F.col("change") != "new").select(F.col("year").cast("int").alias("y"))
-    around = by_dir.select(F.explode(F.array(F.col("y") - 1, F.col("y"), F.col("y") + 1)).alias("y"))
-    new_files = changes.where(F.col("change") == "new").select("path")
-    carried = rep.restrict_to_files(tables.observations(spark, root), new_files).select(
+    old_files = changes.where(F.col("change") != "new").select("path")
+    new_files = changes.where(F.col("change") != "removed").select("path")
+    fed = rep.restrict_to_files(
+        layers.read_layer(spark, bronze_path, layers.BRONZE_LAYER_SCHEMA), old_files).select(F.col("year").alias("y"))
+    feeds = rep.restrict_to_files(tables.observations(spark, root), new_files).select(
         F.year(report_time(F.col("date"))).alias("y"))
-    years = around.union(carried).where(F.col("y").isNotNull()).distinct()
-    return sorted(r["y"] for r in years.collect())
+    return sorted({r["y"] for r in fed.union(feeds).distinct().collect()}, key=lambda y: (y is None, y or 0))
 
 
-def rebuild(spark: SparkSession, root: str, years: list[int], bronze_path: str, silver_path: str,
+def rebuild(spark: SparkSession, root: str, years: list[int | None], bronze_path: str, silver_path: str,
             listing: DataFrame) -> None:
-    """Recompute and overwrite the given report-year partitions from the given listing's files."""
+    """Recompute and overwrite the given report-year partitions (None: the NULL year) from a listing's files."""
     if not years:
         return
+    dated = [y for y in years if y is not None]
+    with_null = len(dated) < len(years)
     reports = tables.observations(spark, root)
-    prefix = None
-    for y in years:
-        cond = F.col("date").startswith(f"{y:04d}-")
-        prefix = cond if prefix is None else prefix | cond
-    # Rows without a parseable report time sit in the NULL-year partition,
-    # which any changed file may feed, so it is rebuilt with every refresh.
-    untimed = report_time(F.col("date")).isNull()
+    keep = F.lit(False)
+    for y in dated:
+        keep = keep | F.col("date").startswith(f"{y:04d}-")
+    if with_null:
+        keep = keep | report_time(F.col("date")).isNull()
+    in_scope = F.col("year").isin(dated) | (F.col("year").isNull() if with_null else F.lit(False))
     files = arc.inventory_from_listing(listing)
-    scoped = rep.scan_observations(reports.where(prefix | untimed), files)
-    bronze = obs.bronze(scoped).where(F.col("year").isin(years) | F.col("year").isNull())
-    layers.write_layer(bronze, bronze_path, dynamic=True)
-    rebuilt = layers.read_layer(spark, bronze_path, layers.BRONZE_SCHEMA).where(
-        F.col("year").isin(years) | F.col("year").isNull())
+    scoped = rep.scan_observations(reports.where(keep), files)
+    layers.write_layer(obs.bronze(scoped, carry=("source_file",)).where(in_scope), bronze_path, dynamic=True)
+    rebuilt = layers.read_layer(spark, bronze_path, layers.BRONZE_SCHEMA).where(in_scope)
     layers.write_layer(obs.silver(rebuilt, station_master(spark, root)), silver_path, dynamic=True)
     present = {r["year"] for r in rebuilt.select("year").distinct().collect()}
-    emptied = [y for y in years if y not in present]
-    for path, schema in ((bronze_path, layers.BRONZE_SCHEMA), (silver_path, layers.SILVER_SCHEMA)):
+    emptied = [y for y in dated if y not in present]
+    for path, schema in ((bronze_path, layers.BRONZE_LAYER_SCHEMA), (silver_path, layers.SILVER_SCHEMA)):
         if emptied and _exists(spark, path):
             layers.empty_partitions(spark, path, schema, "year", emptied)
 
@@ -84,7 +85,7 @@ def rebuild(spark: SparkSession, root: str, years: list[int], bronze_path: str,
 def build_all(spark: SparkSession, root: str, bronze_path: str, silver_path: str, listing: DataFrame) -> None:
     """Full build of both layers from one listing's files."""
     files = arc.inventory_from_listing(listing)
-    bronze = obs.bronze(rep.scan_observations(tables.observations(spark, root), files))
+    bronze = obs.bronze(rep.scan_observations(tables.observations(spark, root), files), carry=("source_file",))
     layers.write_layer(bronze, bronze_path)
     written = layers.read_layer(spark, bronze_path, layers.BRONZE_SCHEMA)
     layers.write_layer(obs.silver(written, station_master(spark, root)), silver_path)
@@ -106,7 +107,8 @@ def refresh_partitions(spark: SparkSession, root: str, bronze_path: str, silver_
             return []
     if not _exists(spark, bronze_path):
         build_all(spark, root, bronze_path, silver_path, arc.previous_listing(listings))
-    years = sorted(set(affected_years(spark, root)) | {int(y) for y in force_years})
+    years = sorted(set(affected_years(spark, root, bronze_path)) | {int(y) for y in force_years},
+                   key=lambda y: (y is None, y or 0))
     rebuild(spark, root, years, bronze_path, silver_path, current)
     entry = spark.range(1).select(F.lit(listed_at).alias("listed_at"), F.current_timestamp().alias("completed_at"))
     entry.write.mode("append").parquet(log)

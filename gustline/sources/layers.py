@@ -29,6 +29,13 @@ BRONZE_SCHEMA = T.StructType([
     T.StructField("year", T.IntegerType()),
 ])
 
+# The persisted bronze layer also keeps each row's archive file, so a refresh
+# can tell which report years a changed or removed file used to feed.
+BRONZE_LAYER_SCHEMA = T.StructType(BRONZE_SCHEMA.fields[:-1] + [
+    T.StructField("source_file", T.StringType()),
+    T.StructField("year", T.IntegerType()),
+])
+
 SILVER_SCHEMA = T.StructType(BRONZE_SCHEMA.fields[:-1] + [
     T.StructField("station_name", T.StringType()),
     T.StructField("state", T.StringType()),

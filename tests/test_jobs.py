@@ -103,7 +103,7 @@ def test_refresh_restarted_after_a_partial_run_ends_in_the_same_tables(spark):
     from gustline.plans.refresh import affected_years, build_all
 
     build_all(spark, root, bronze, silver, arc.previous_listing(listings))
-    years = affected_years(spark, root)
+    years = affected_years(spark, root, bronze)
     rebuild(spark, root, years[:1], bronze, silver, arc.current_listing(listings))  # stopped after one year
     refresh_partitions(spark, root, bronze, silver)
     cols = ["station_id", "obs_ts", "wind_speed_ms", "year"]
