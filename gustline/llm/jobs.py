@@ -6,11 +6,16 @@ figures and digests, which are small enough to compare between runs.
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.llm import chat, language, mixing, neighbours, sharding, simhash, url_rules
 from gustline.llm.exact_dedup import DigestIndex
+from gustline.llm.pieces import decode_pieces, encode_pieces
+from gustline.llm.token_files import read_token_files, write_token_files
 from gustline.sources.tables import read_table
 from gustline.sources.workspace import new_run_dir
 
@@ -94,3 +99,31 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     return whole.select(
         F.col("conv").alias("conv_id"), "n_turns", F.sha2(text, 256).alias("turns_sha256"), F.length(learned).cast("long").alias("loss_chars"),
         F.sha2(learned, 256).alias("loss_sha256"), "formatted_chars")
+
+
+def token_files(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write the token ids of all documents, read the files back, and say where each document lies and what it holds.
+
+    ``tokenizer_dir`` holds the vocabulary; the environment variable
+    TOKENIZER_DIR names it by default.
+    """
+    path = new_run_dir(spark, "token_files")
+    vocabulary = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text()
+    write_token_files(read_table(spark, root, "documents"), path, vocabulary, end_id=2, words_apart=True)
+    return read_token_files(spark, path).select(
+        F.col("id").alias("doc_id"), "start", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), F.crc32("token_ids").alias("ids_crc32"))
+
+
+def piece_model(tokenizer_dir: str | None = None) -> bytes:
+    """The SentencePiece model in ``tokenizer_dir``, or else in the folder that TOKENIZER_DIR names."""
+    return Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
+
+
+def document_pieces(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The SentencePiece ids of every document, and whether they decode to its text."""
+    model = piece_model(tokenizer_dir)
+    docs = read_table(spark, root, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    encoded = encode_pieces(docs, model)
+    restored = F.translate("text", "▁", " ") == F.col("decoded")
+    return decode_pieces(encoded, model, text_col="decoded").select(
+        "doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), "piece_ids", restored.alias("restored"))
