@@ -137,7 +137,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], share: float = 1.5, m
     begin = F.col("block") * length - F.col("start")
     packed = lined.withColumn("block", F.explode(F.sequence(F.expr(f"start div {block_words}"), F.expr(f"(start + size - 1) div {block_words}")))).select(
         "source_no", "block", "position", F.greatest(begin, F.lit(0)).alias("from_word"), F.least(begin + length, F.col("size")).alias("to_word"))
-    pieces = packed.join(drawn, ["source_no", "block"]).drop("source_no", "block")
+    # The slots grow with the input, whatever size Spark expects of them, so they are never broadcast.
+    pieces = packed.hint("merge").join(drawn, ["source_no", "block"]).drop("source_no", "block")
     documents = rows.join(F.broadcast(known), F.col("source").eqNullSafe(F.col("name"))).select("position", "size", "source_size", "target", "row")
     return documents, pieces
 

@@ -13,7 +13,7 @@ and forgotten.
 from __future__ import annotations
 
 import re
-from functools import cache, lru_cache
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
+START = -1
 # Stretches of text, mostly words, whose ids a worker remembers, and their longest length.
 REMEMBERED = 500_000
 REMEMBERED_LENGTH = 64
@@ -39,8 +40,9 @@ class PieceCodec:
         self.score = {piece: processor.get_score(i) for piece, i in self.ids.items()}
         self.byte_ids = [processor.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.longest = max(map(len, self.ids), default=1)
-        # Every end of a piece, and whether it is a piece itself.
-        self.tails = {piece[i:]: piece[i:] in self.ids for piece in self.ids for i in range(len(piece))}
+        self.pieces = [processor.id_to_piece(i) for i in every]
+        # Every end of a piece, with its id if it is a piece itself, else -1.
+        self.tails = {piece[i:]: self.ids.get(piece[i:], -1) for piece in self.ids for i in range(len(piece))}
         self.joined = {piece[i : i + 2] for piece in self.ids for i in range(len(piece) - 1)}
         self.bytes = [b""] * len(every)
         for piece, i in self.ids.items():
@@ -52,7 +54,7 @@ class PieceCodec:
         strange = "".join(re.escape(c) for c in map(chr, range(128)) if c not in known)
         self.stretch = re.compile(f"{SPACE}*[^{SPACE}{strange}]+|{SPACE}+|[{strange}]" if strange else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
         self.memory = _Memory(self)
-        self.stay_apart = lru_cache(REMEMBERED)(self._stay_apart)
+        self.apart: dict[int, bool] = {}
 
     def encode(self, text: str | None) -> np.ndarray:
         """The ids of a text; null counts as empty."""
@@ -62,53 +64,64 @@ class PieceCodec:
 
     def decode(self, ids) -> str:
         """The text of some ids; bytes that are no UTF-8 become replacement characters."""
-        return b"".join(map(self.bytes.__getitem__, ids)).decode("utf-8", "replace")[1:]
+        return b"".join(map(self.bytes.__getitem__, np.asarray(ids).tolist())).decode("utf-8", "replace")[1:]
 
     def search(self, text: str) -> list[int]:
         """The ids of marked text, by streaming Viterbi."""
         out: list[int] = []
-        last: list[str | None] = [""]  # the last piece of the text up to each open boundary
+        # For each open boundary, the last piece of the text up to there: its id, or less than 0 for a character without one.
+        last: list[int | None] = [START]
         base = 0
-        tails, stay_apart = self.tails, self.stay_apart
+        tails, apart = self.tails, self.apart
         for end in range(1, len(text) + 1):
             begin, found = end - 1, None
-            while begin >= base and (is_piece := tails.get(text[begin:end])) is not None:
-                if is_piece and (before := last[begin - base]) is not None and stay_apart(before, text[begin:end]):
-                    found = text[begin:end]
-                    break
+            while begin >= base and (piece := tails.get(text[begin:end])) is not None:
+                if piece >= 0 and (before := last[begin - base]) is not None:
+                    pair = (before << 32) + piece if before >= 0 else piece - (1 << 32)
+                    if (fits := apart.get(pair)) is None:
+                        fits = apart[pair] = self._stay_apart(self.pieces[before] if before >= 0 else "", self.pieces[piece])
+                    if fits:
+                        found = piece
+                        break
                 begin -= 1
             if found is None and text[end - 1] not in self.ids:
-                found = text[end - 1]  # no piece has this character, so it follows by itself
+                found = -ord(text[end - 1]) - 1  # no piece has this character, so it follows by itself
             last.append(found)
             if end - base >= 4 * self.longest:
                 meet = self._meeting(last, base, end)
                 if meet > base:
                     out += self._trace(last[: meet - base + 1])
                     last, base = last[meet - base :], meet
+        if len(apart) > 4 * REMEMBERED:
+            apart.clear()
         return out + self._trace(last)
 
+    def _length(self, piece: int) -> int:
+        return len(self.pieces[piece]) if piece >= 0 else 1
+
     def _meeting(self, last: list, base: int, end: int) -> int:
         """The last boundary on the paths to all open boundaries."""
         live = {p for p in range(end - self.longest + 1, end + 1) if last[p - base] is not None}
         while len(live) > 1:
             latest = max(live)
             live.remove(latest)
-            live.add(max(base, latest - len(last[latest - base])))
+            live.add(max(base, latest - self._length(last[latest - base])))
         return live.pop()
 
     def _trace(self, last: list) -> list[int]:
         """The ids on the path to the end of ``last``."""
-        parts, end = [], len(last) - 1
+        ids, end = [], len(last) - 1
         while end > 0:
             piece = last[end]
-            parts.append([self.ids[piece]] if piece in self.ids else [self.byte_ids[b] for b in piece.encode("utf-8", "surrogatepass")])
-            end -= len(piece)
-        return [i for part in reversed(parts) for i in part]
+            if piece >= 0:
+                ids.append(piece)
+            else:
+                ids += [self.byte_ids[b] for b in reversed(chr(-piece - 1).encode("utf-8", "surrogatepass"))]
+            end -= self._length(piece)
+        return ids[::-1]
 
     def _stay_apart(self, left: str, right: str) -> bool:
         """Whether merging the pairs of both pieces' text, best score first, gives just these pieces."""
-        if left and left not in self.ids:
-            return self._stay_apart("", right)
         parts = list(left + right)
         while True:
             scores = [self.score.get(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
