@@ -10,14 +10,14 @@ time; rows without a parseable time form the NULL-year partition) and
 written with a dynamic partition overwrite; a partition left without rows
 is emptied.
 
-A small log table records the listing a refresh completed.  A rerun against
-the same listing finds it and rewrites nothing; a run stopped before the log
-is written repeats the same idempotent overwrites when restarted.
+The affected years are noted before the first write, and a small log records
+each listing that was completed.  A rerun against a completed listing rewrites
+nothing; a run stopped at any point repeats the same overwrites of the noted
+years when restarted.  Layers count as built only once the log says so.
 """
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -76,7 +76,7 @@ def rebuild(spark: SparkSession, root: str, years: list[int | None], bronze_path
     rebuilt = layers.read_layer(spark, bronze_path, layers.BRONZE_SCHEMA).where(in_scope)
     layers.write_layer(obs.silver(rebuilt, station_master(spark, root)), silver_path, dynamic=True)
     present = {r["year"] for r in rebuilt.select("year").distinct().collect()}
-    emptied = [y for y in dated if y not in present]
+    emptied = [y for y in years if y not in present]
     for path, schema in ((bronze_path, layers.BRONZE_LAYER_SCHEMA), (silver_path, layers.SILVER_SCHEMA)):
         if emptied and _exists(spark, path):
             layers.empty_partitions(spark, path, schema, "year", emptied)
@@ -89,6 +89,20 @@ def build_all(spark: SparkSession, root: str, bronze_path: str, silver_path: str
     layers.write_layer(bronze, bronze_path)
     written = layers.read_layer(spark, bronze_path, layers.BRONZE_SCHEMA)
     layers.write_layer(obs.silver(written, station_master(spark, root)), silver_path)
+    _record(spark, _log_path(bronze_path), listing.agg(F.max("listed_at")).first()[0], [])
+
+
+def _record(spark: SparkSession, path: str, listed_at, years: list[int | None]) -> None:
+    """Note a listing and the report years that it affects."""
+    spark.createDataFrame([(listed_at, years)], "listed_at timestamp, years array<int>").write.mode("append").parquet(path)
+
+
+def _recorded(spark: SparkSession, path: str, listed_at=None) -> list:
+    """The notes in a log, of one listing if given."""
+    if not _exists(spark, path):
+        return []
+    log = spark.read.parquet(path)
+    return (log if listed_at is None else log.where(F.col("listed_at") == F.lit(listed_at))).collect()
 
 
 def refresh_partitions(spark: SparkSession, root: str, bronze_path: str, silver_path: str, force_years=()) -> list[int]:
@@ -100,16 +114,17 @@ def refresh_partitions(spark: SparkSession, root: str, bronze_path: str, silver_
     listings = tables.file_listings(spark, root)
     current = arc.current_listing(listings)
     listed_at = current.agg(F.max("listed_at")).first()[0]
-    log = _log_path(bronze_path)
-    if _exists(spark, log):
-        done = spark.read.parquet(log).where(F.col("listed_at") == F.lit(listed_at)).limit(1).count()
-        if done and not force_years:
-            return []
-    if not _exists(spark, bronze_path):
+    log, plan = _log_path(bronze_path), bronze_path.rstrip("/") + "_refresh_plan"
+    if _recorded(spark, log, listed_at) and not force_years:
+        return []
+    if not _recorded(spark, log):
         build_all(spark, root, bronze_path, silver_path, arc.previous_listing(listings))
-    years = sorted(set(affected_years(spark, root, bronze_path)) | {int(y) for y in force_years},
-                   key=lambda y: (y is None, y or 0))
+    # Rows that tell which years are affected go with the first write, so the years are noted before it.
+    noted = _recorded(spark, plan, listed_at)
+    if not noted:
+        _record(spark, plan, listed_at, affected_years(spark, root, bronze_path))
+        noted = _recorded(spark, plan, listed_at)
+    years = sorted({*noted[0]["years"], *map(int, force_years)}, key=lambda y: (y is None, y or 0))
     rebuild(spark, root, years, bronze_path, silver_path, current)
-    entry = spark.range(1).select(F.lit(listed_at).alias("listed_at"), F.current_timestamp().alias("completed_at"))
-    entry.write.mode("append").parquet(log)
+    _record(spark, log, listed_at, years)
     return years

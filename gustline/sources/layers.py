@@ -106,6 +106,6 @@ def empty_partitions(spark: SparkSession, path: str, schema: T.StructType, colum
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
         empty = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in data_cols)
         for v in values:
-            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (`{column}` = {int(v)}) SELECT {empty} WHERE false")
+            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (`{column}` = {'NULL' if v is None else int(v)}) SELECT {empty} WHERE false")
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {name}")

@@ -271,3 +271,31 @@ def test_bronze_from_a_csv_folder_matches_the_table_path(spark):
     cols = ["station_id", "obs_ts", "year", "wind_direction_deg", "wind_speed_ms", "temperature_c",
             "visibility_m", "sea_level_pressure_hpa", "pressure_qc"]
     assert _frame_rows(from_folder, cols) == _frame_rows(from_table, cols)
+
+
+def test_refresh_stopped_between_the_layers_ends_in_the_same_tables(spark, monkeypatch):
+    root = table_root("sf0.001")
+    cols = ["station_id", "obs_ts", "wind_speed_ms", "year"]
+
+    def run(stop_at):
+        """Refresh until the given write fails, then again to the end."""
+        base = tempfile.mkdtemp(prefix="refresh-")
+        paths, write, calls = (f"{base}/bronze", f"{base}/silver"), layer_io.write_layer, 0
+
+        def failing(*args, **kwargs):
+            nonlocal calls
+            calls += 1
+            if calls == stop_at:
+                raise RuntimeError("stopped")
+            write(*args, **kwargs)
+
+        monkeypatch.setattr(layer_io, "write_layer", failing)
+        if stop_at:
+            with pytest.raises(RuntimeError, match="stopped"):
+                refresh_partitions(spark, root, *paths)
+        refresh_partitions(spark, root, *paths)
+        monkeypatch.setattr(layer_io, "write_layer", write)
+        return [_frame_rows(layer_io.read_layer(spark, p, s), cols) for p, s in zip(paths, (layer_io.BRONZE_SCHEMA, layer_io.SILVER_SCHEMA))]
+
+    whole = run(0)
+    assert run(2) == whole and run(4) == whole
