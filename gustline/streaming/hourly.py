@@ -3,13 +3,11 @@
 A report is *late* when it arrives more than the lateness limit (7 days)
 after its report time.  Late rows go to a side table and never touch an
 hour.  The other rows are cleaned, joined to the station master (a static,
-size-checked broadcast) and aggregated per station and UTC hour with a
-watermark of the same limit on the report time, so the state of an hour is
-dropped once no on-time row can reach it any more.
-
-Each micro-batch's updated hours are written to a changelog partition named
-by the batch id (overwriting that partition on a replay, so retries are
-idempotent); the current table is the last written version of each hour.
+size-checked broadcast) and summed up per station and UTC hour, one micro-batch
+at a time.  Each batch's partial sums go to a changelog partition named by the
+batch id (overwritten on a replay, so retries are idempotent), and readers merge
+them.  No watermark is involved, so a report with a date in the future cannot
+make the stream drop what arrives after it.
 """
 
 from __future__ import annotations
@@ -18,13 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gustline.functions.timecols import epoch_micros_instant, epoch_micros_ntz, hour_from_index
+from gustline.functions.timecols import epoch_micros_instant, epoch_micros_ntz, hour_from_index, hour_index
 from gustline.functions.wind import vector_mean_direction
 from gustline.operators import observations as obs
 from gustline.operators.gold import STATION_HOURLY_COLUMNS, SUPPORTING
 from gustline.operators.joins import join_dimension
 
-LATENESS = "7 days"
 LATENESS_MICROS = 7 * 24 * 3_600_000_000
 
 
@@ -40,33 +37,15 @@ def classify(reports: DataFrame) -> DataFrame:
     return _with_event_time(timed)
 
 
-def hourly_updates(on_time: DataFrame, master: DataFrame) -> DataFrame:
-    """Streaming station-hour aggregates of on-time, cleaned, in-scope rows with usable wind."""
+def partial_hours(on_time: DataFrame, master: DataFrame) -> DataFrame:
+    """Sums, counts and maxima per station hour of one batch's on-time, cleaned, in-scope rows with usable wind."""
     clean = obs.apply_quality_flags_and_ranges(on_time)
-    attrs = master.select("station_id", "state")
-    usable = join_dimension(clean, attrs, "station_id", "inner").where(F.col("wind_speed_ms").isNotNull())
+    usable = join_dimension(clean, master.select("station_id", "state"), "station_id", "inner").where(F.col("wind_speed_ms").isNotNull())
     rad = F.radians(F.col("wind_direction_deg").cast("double"))
-    agg = (
-        usable.withWatermark("event_time", LATENESS)
-        .groupBy("station_id", "state", F.window("event_time", "1 hour").alias("w"))
-        .agg(
-            F.count("*").alias("n_obs"),
-            F.avg("wind_speed_ms").alias("wind_speed_ms"),
-            F.max("wind_speed_ms").alias("max_wind_speed_ms"),
-            F.sum(F.sin(rad)).alias("__sin"),
-            F.sum(F.cos(rad)).alias("__cos"),
-            F.count("wind_direction_deg").alias("__ndir"),
-            *[F.avg(c).alias(c) for c in SUPPORTING],
-        )
-    )
-    hour_idx = F.floor(F.unix_micros(F.col("w.start")) / F.lit(3_600_000_000)).cast("long")
-    return agg.select(
-        "station_id",
-        hour_from_index(hour_idx).alias("hour_ts"),
-        "state", "n_obs", "wind_speed_ms", "max_wind_speed_ms",
-        vector_mean_direction(F.col("__sin"), F.col("__cos"), F.col("__ndir")).alias("wind_direction_deg"),
-        *SUPPORTING,
-    )
+    return usable.groupBy("station_id", "state", hour_index(F.col("obs_ts")).alias("hour")).agg(
+        F.count("*").alias("n_obs"), F.sum("wind_speed_ms").alias("speed"), F.max("wind_speed_ms").alias("max_wind_speed_ms"),
+        F.sum(F.sin(rad)).alias("sin"), F.sum(F.cos(rad)).alias("cos"), F.count("wind_direction_deg").alias("n_dir"),
+        *[F.sum(c).alias(f"sum_{c}") for c in SUPPORTING], *[F.count(c).alias(f"n_{c}") for c in SUPPORTING])
 
 
 def start_station_hourly(reports: DataFrame, master: DataFrame, changelog_path: str, late_path: str,
@@ -79,17 +58,17 @@ def start_station_hourly(reports: DataFrame, master: DataFrame, changelog_path:
         .option("checkpointLocation", f"{checkpoint.rstrip('/')}/late")
         .option("path", late_path)
     )
-    updates = hourly_updates(rows.where(~F.col("late")).drop("late", "ingested_at"), master)
+    on_time = rows.where(~F.col("late")).drop("late", "ingested_at", "event_time")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         (
-            batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+            partial_hours(batch, master).withColumn("batch_id", F.lit(batch_id).cast("long"))
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id").parquet(changelog_path)
         )
 
     hourly_q = (
-        updates.writeStream.outputMode("update")
+        on_time.writeStream
         .option("checkpointLocation", f"{checkpoint.rstrip('/')}/hourly")
         .foreachBatch(write_batch)
     )
@@ -99,13 +78,14 @@ def start_station_hourly(reports: DataFrame, master: DataFrame, changelog_path:
 
 
 def current_hours(spark: SparkSession, changelog_path: str) -> DataFrame:
-    """The latest written version of each station hour in the changelog."""
-    log = spark.read.parquet(changelog_path)
-    cols = [c for c in STATION_HOURLY_COLUMNS if c not in ("station_id", "hour_ts")]
-    latest = log.groupBy("station_id", "hour_ts").agg(
-        F.max_by(F.struct(*cols), F.col("batch_id")).alias("__r"))
-    return latest.select("station_id", "hour_ts", *[F.col(f"__r.{c}").alias(c) for c in cols]).select(
-        *STATION_HOURLY_COLUMNS)
+    """The station hours so far: the batches' partial results, merged."""
+    parts = spark.read.parquet(changelog_path).groupBy("station_id", "state", "hour").agg(
+        F.max("max_wind_speed_ms").alias("max_wind_speed_ms"),
+        *[F.sum(c).alias(c) for c in ("n_obs", "speed", "sin", "cos", "n_dir", *[f"{k}_{c}" for c in SUPPORTING for k in ("sum", "n")])])
+    return parts.select(
+        "station_id", hour_from_index(F.col("hour")).alias("hour_ts"), "state", "n_obs", (F.col("speed") / F.col("n_obs")).alias("wind_speed_ms"),
+        "max_wind_speed_ms", vector_mean_direction(F.col("sin"), F.col("cos"), F.col("n_dir")).alias("wind_direction_deg"),
+        *[F.try_divide(f"sum_{c}", f"n_{c}").alias(c) for c in SUPPORTING]).select(*STATION_HOURLY_COLUMNS)
 
 
 def compact_changelog(spark: SparkSession, changelog_path: str, table_path: str) -> DataFrame:
