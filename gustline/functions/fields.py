@@ -14,8 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-UNSIGNED_DIGITS = r"^[0-9]+$"
-SIGNED_DIGITS = r"^[+-][0-9]+$"
+UNSIGNED_DIGITS = r"^[0-9]+\z"
+SIGNED_DIGITS = r"^[+-][0-9]+\z"
 
 
 @dataclass(frozen=True)

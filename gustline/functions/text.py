@@ -19,7 +19,7 @@ WHITESPACE_CLASS = (
 )
 
 # An optionally signed decimal number: digits with an optional fraction.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 
 
 def null_tokens(c: Column) -> Column:

@@ -44,9 +44,9 @@ def with_halo(hourly: DataFrame, back: int, ahead: int, bucket_hours: int = BUCK
     A row is copied to the previous bucket when it lies within ``ahead``
     hours of its own bucket's start, and to the next bucket when it lies
     within ``back`` hours of its end.  ``__own`` marks the original rows.
+    Buckets grow with the look-back and look-ahead, so that one neighbour is enough.
     """
-    if back >= bucket_hours or ahead >= bucket_hours:
-        raise ValueError("look-back and look-ahead must be shorter than a bucket")
+    bucket_hours = max(bucket_hours, back + 1, ahead + 1)
     bucket = F.floor(F.col("hour_index") / bucket_hours)
     pos = F.col("hour_index") - bucket * bucket_hours
     copies = F.array(

@@ -228,7 +228,7 @@ def quality_report(bronze: DataFrame) -> DataFrame:
 
 
 def column_sparsity(reports: DataFrame, columns) -> DataFrame:
-    """Fill rate of each raw column: non-null and non-empty values over all rows."""
+    """Fill rate of each raw column: non-null and non-empty values over all rows (NULL for an empty table)."""
     counts = reports.agg(
         F.count("*").alias("__rows"),
         *[F.count_if(F.col(c).isNotNull() & (F.col(c) != "")).alias(c) for c in columns],
@@ -238,5 +238,5 @@ def column_sparsity(reports: DataFrame, columns) -> DataFrame:
         "column_name",
         F.col("n_filled").cast("long"),
         F.col("__rows").cast("long").alias("n_rows"),
-        (F.col("n_filled") / F.col("__rows")).alias("fill_rate"),
+        F.try_divide("n_filled", "__rows").alias("fill_rate"),
     )

@@ -26,12 +26,6 @@ RAW_TEXT_COLUMNS = (
 
 SCAN_COLUMNS = ("source_file", "line_no") + RAW_TEXT_COLUMNS
 
-# Listings are small next to the reports (one row per file); a file list up to
-# this many paths is broadcast for semi-joins and pushed to the scan as IN.
-MAX_PUSHED_PATHS = 50_000
-MAX_BROADCAST_FILES = 2_000_000
-
-
 def scan_columns(df: DataFrame) -> DataFrame:
     """Project the raw scan columns; a column the input lacks is NULL."""
     present = set(df.columns)
@@ -43,19 +37,8 @@ def scan_columns(df: DataFrame) -> DataFrame:
 
 
 def restrict_to_files(reports: DataFrame, files: DataFrame) -> DataFrame:
-    """Keep report rows whose ``source_file`` is a ``path`` of ``files``.
-
-    The file list is bounded by the archive listing (one row per file), so its
-    size is checked and it is broadcast; past the bound it is a shuffled semi-join.
-    """
-    paths = files.select(F.col("path").alias("source_file")).distinct()
-    head = paths.limit(MAX_PUSHED_PATHS + 1).collect()
-    if len(head) <= MAX_PUSHED_PATHS:
-        # Push the (small) file list into the scan so whole row groups are skipped.
-        return reports.where(F.col("source_file").isin([r[0] for r in head]))
-    if paths.limit(MAX_BROADCAST_FILES + 1).count() <= MAX_BROADCAST_FILES:
-        return reports.join(F.broadcast(paths), "source_file", "left_semi")
-    return reports.join(paths, "source_file", "left_semi")
+    """Keep report rows whose ``source_file`` is a ``path`` of ``files``, by a semi-join at every size."""
+    return reports.join(files.select(F.col("path").alias("source_file")), "source_file", "left_semi")
 
 
 def scan_observations(reports: DataFrame, inventory: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,15 +38,22 @@ def select_listing(df: DataFrame) -> DataFrame:
     return df.select(F.col("line_no").cast("long").alias("line_no"), *cols)
 
 
-def scan_station_history(spark: SparkSession, root: str) -> DataFrame:
-    """Read the station listing table under ``root``; missing file or columns raise."""
-    path = table_path(root, STATION_HISTORY)
+@contextmanager
+def _missing_listing(path: str):
+    """Turn Spark's own report of a missing path, in whatever store, into FileNotFoundError."""
     try:
-        df = spark.read.parquet(path)
+        yield
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             raise FileNotFoundError(f"station listing not found: {path}") from exc
         raise
+
+
+def scan_station_history(spark: SparkSession, root: str) -> DataFrame:
+    """Read the station listing table under ``root``; missing file or columns raise."""
+    path = table_path(root, STATION_HISTORY)
+    with _missing_listing(path):
+        df = spark.read.parquet(path)
     return select_listing(df)
 
 
@@ -58,9 +65,8 @@ def read_listing_csv(spark: SparkSession, path: str) -> DataFrame:
     """
     from gustline.sources.reports import number_lines
 
-    if not os.path.exists(path) and "://" not in path:
-        raise FileNotFoundError(f"station listing not found: {path}")
-    raw = spark.read.csv(path, header=True, inferSchema=False, quote='"')
+    with _missing_listing(path):
+        raw = spark.read.csv(path, header=True, inferSchema=False, quote='"')
     renamed = raw.select(
         *[F.col(f"`{c}`").alias(CSV_HEADER_NAMES.get(c, c.lower())) for c in raw.columns],
         F.col("_metadata.file_path").alias("source_file"),

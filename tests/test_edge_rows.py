@@ -331,3 +331,14 @@ def test_bucketed_windows_match_unbucketed_at_bucket_edges(spark):
         window = [speed[j] for j in range(k - 23, k + 1) if j in speed]
         assert r["wind_speed_count_24h"] == len(window)
         assert r["wind_speed_mean_24h"] == pytest.approx(sum(window) / len(window))
+
+
+def test_a_trailing_line_break_is_no_part_of_a_value(spark):
+    from gustline.functions.text import decimal_or_null
+    from gustline.functions.timecols import report_time
+    from gustline.operators.profile import column_sparsity
+
+    # Made-up values that end in a line break.
+    row = spark.createDataFrame([("45.5\n", "2019-01-01T00:00:00\n")], "n string, t string")
+    assert tuple(row.select(decimal_or_null(row.n), report_time(row.t)).first()) == (None, None)
+    assert [r.fill_rate for r in column_sparsity(row.limit(0), ["n", "t"]).collect()] == [None, None]
