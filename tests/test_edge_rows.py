@@ -342,3 +342,12 @@ def test_a_trailing_line_break_is_no_part_of_a_value(spark):
     row = spark.createDataFrame([("45.5\n", "2019-01-01T00:00:00\n")], "n string, t string")
     assert tuple(row.select(decimal_or_null(row.n), report_time(row.t)).first()) == (None, None)
     assert [r.fill_rate for r in column_sparsity(row.limit(0), ["n", "t"]).collect()] == [None, None]
+
+
+def test_a_lag_may_be_longer_than_a_month(spark):
+    from gustline.operators import features
+
+    hours = spark.createDataFrame([("A", h, float(h)) for h in (0, 5000, 8760, 17520)], "station_id string, hour_index long, wind_speed_ms double")
+    wide = features.with_halo(hours, 8760, 0)
+    found = features.own_rows(wide.select("*", *features.lag_columns([8760]))).collect()
+    assert {r.hour_index: r.wind_speed_lag_8760h for r in found} == {0: None, 5000: None, 8760: 0.0, 17520: 8760.0}
