@@ -21,8 +21,7 @@ def test_ids_are_those_of_the_sentencepiece_library(model):
     library, codec = sentencepiece.SentencePieceProcessor(model_proto=model), pieces.PieceCodec(model)
     rng = random.Random(3)
     noise = ["".join(rng.choice("abcdefgh ij éß.,!\n0123▁") for _ in range(rng.randint(1, 150))) for _ in range(200)]
-    for text in TEXTS + noise:
-        ids = codec.encode(text)
+    for text, ids in zip(TEXTS + noise, codec.encode(TEXTS + noise), strict=True):
         assert ids.tolist() == library.encode(text)
         assert codec.decode(ids) == text.replace("▁", " ")
 
