@@ -8,6 +8,7 @@ at any of them, and Spark writes and reads the files in any store it knows.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import cache
 
@@ -24,6 +25,8 @@ from gustline.llm.range_coder import decode_block, encode_block
 BLOCK_IDS = 1 << 20
 # Words whose ids a worker remembers.
 REMEMBERED = 500_000
+# Lower-case ASCII letters at a word's start, and what follows them if it is parted from them for sure.
+LETTERS_FIRST = re.compile(rb"([a-z]+)([\x00-&(-@\[-`{-\x7f].*)?", re.DOTALL)
 BLOCK_SCHEMA = "part int, before long, n_ids long, doc_ids array<long>, lengths array<long>, payload binary"
 
 
@@ -32,6 +35,9 @@ class TextEncoder:
 
     ``words_apart`` says that the tokenizer drops white space and never joins
     what it parts, so that each word's ids can be found once and remembered.
+    It must also keep a run of lower-case ASCII letters whole and part it from
+    ASCII characters other than letters and apostrophes.  Such runs need no
+    normalizing or splitting and go straight to the tokenizer's model.
     """
 
     def __init__(self, tokenizer_json: str, words_apart: bool):
@@ -40,11 +46,20 @@ class TextEncoder:
         normalizer = self.tokenizer.normalizer
         self.folds = normalizer is not None and normalizer.normalize_str("A") == "a"
         self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.memory = _Memory(self._encode)
+        self.model = self.tokenizer.model
+        self.memory = _Memory(self._encode_word)
 
     def _encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def _encode_word(self, word: bytes) -> bytes:
+        if (parts := LETTERS_FIRST.fullmatch(word)) is None:
+            return self._encode(word.decode())
+        letters, rest = parts.groups()
+        if rest:
+            return self.memory[letters] + self.memory[rest]
+        return np.array([t.id for t in self.model.tokenize(letters.decode())], "<u4").tobytes()
+
     def encode(self, text: str) -> bytes:
         if not self.words_apart:
             return self._encode(text)
@@ -61,7 +76,7 @@ class _Memory(dict):
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
-        ids = self[word] = self.encode(word.decode())
+        ids = self[word] = self.encode(word)
         return ids
 
 

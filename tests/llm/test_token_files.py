@@ -1,4 +1,5 @@
 import os
+import random
 
 import numpy as np
 import pytest
@@ -54,3 +55,12 @@ def test_an_empty_table_gives_readable_files(spark, tmp_path):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
         token_files.write_token_files(odd_table(spark).limit(0), str(tmp_path / "files"), f.read(), 2, True)
     assert token_files.read_token_files(spark, str(tmp_path / "files")).count() == 0
+
+
+def test_words_give_what_they_give_in_whole_texts():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        encoder = token_files.TextEncoder(f.read(), words_apart=True)
+    rng = random.Random(5)
+    for _ in range(3000):
+        text = "".join(rng.choice("abcdetrsv ABZ'é́ß .,1<|>_-[]{}@\x00\x1c\x85\n") for _ in range(rng.randint(1, 30)))
+        assert encoder.encode(text) == np.array(encoder.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), text
