@@ -2,10 +2,12 @@
 
 from gustline.plans.archive_sql import ARCHIVE_SQL
 from gustline.plans.gold_sql import GOLD_SQL
+from gustline.plans.siting_sql import SITING_SQL
 from gustline.plans.stations_sql import STATION_SQL
 
 REFERENCE_SQL: dict[str, str] = {
     **STATION_SQL,
     **ARCHIVE_SQL,
     **GOLD_SQL,
+    **SITING_SQL,
 }
