@@ -58,8 +58,16 @@ def horizon_rows(train: DataFrame, horizon: int) -> DataFrame:
 
 
 def fit(train: DataFrame, family: str, horizon: int, features=FEATURES, ordered: bool = False) -> PipelineModel:
-    """Fit one family on one horizon's training rows (``ordered``: already one horizon, in stable order)."""
-    rows = train if ordered else horizon_rows(train, horizon)
+    """Fit one family on one horizon's training rows (``ordered``: already one horizon, in stable order).
+
+    Least squares sums over the rows, so it needs no order and no shuffle.
+    """
+    if ordered:
+        rows = train
+    elif family == "linear":
+        rows = train.where(F.col("horizon_h") == horizon)
+    else:
+        rows = horizon_rows(train, horizon)
     return Pipeline(stages=[_assembler(features), estimator(family)]).fit(rows)
 
 

@@ -10,11 +10,13 @@ size-checked master so the reports are never shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gustline.functions.fields import (
-    FIELD_RULES, RULES_BY_MEASUREMENT, cleaned, decode_flag, decode_value, decode_wind_type, field_tokens,
+    FIELD_RULES, RULES_BY_MEASUREMENT, FieldRule, cleaned, decode_flag, decode_value, decode_wind_type, field_tokens,
     flag_accepted, in_range,
 )
 from gustline.functions.text import decimal_or_null
@@ -155,23 +157,23 @@ def bronze(reports: DataFrame, carry=()) -> DataFrame:
     )
 
 
-def apply_quality_flags(df: DataFrame) -> DataFrame:
+def apply_quality_flags(df: DataFrame, field_rules: Sequence[FieldRule] = FIELD_RULES) -> DataFrame:
     """Null each measurement whose own quality flag is not accepted; flags are kept for audit."""
-    rules = {r.measurement: r for r in FIELD_RULES}
+    rules = {r.measurement: r for r in field_rules}
     return df.select(*[
         F.when(flag_accepted(rules[c]), F.col(c)).alias(c) if c in rules else F.col(c) for c in df.columns])
 
 
-def apply_ranges(df: DataFrame) -> DataFrame:
+def apply_ranges(df: DataFrame, field_rules: Sequence[FieldRule] = FIELD_RULES) -> DataFrame:
     """Null each measurement outside its plausible range."""
-    rules = {r.measurement: r for r in FIELD_RULES}
+    rules = {r.measurement: r for r in field_rules}
     return df.select(*[
         F.when(in_range(rules[c]), F.col(c)).alias(c) if c in rules else F.col(c) for c in df.columns])
 
 
-def apply_quality_flags_and_ranges(df: DataFrame) -> DataFrame:
+def apply_quality_flags_and_ranges(df: DataFrame, field_rules: Sequence[FieldRule] = FIELD_RULES) -> DataFrame:
     """Null each measurement unless its flag is accepted and its value is plausible; flags stay."""
-    rules = {r.measurement: r for r in FIELD_RULES}
+    rules = {r.measurement: r for r in field_rules}
     return df.select(*[cleaned(rules[c]).alias(c) if c in rules else F.col(c) for c in df.columns])
 
 
@@ -181,10 +183,14 @@ def join_station_master(rows: DataFrame, master: DataFrame) -> DataFrame:
     return join_dimension(rows, attrs, "station_id", "inner")
 
 
-def silver(bronze_rows: DataFrame, master: DataFrame) -> DataFrame:
-    """Cleaned rows with a report time, of master stations only, with the station attributes."""
+def silver(bronze_rows: DataFrame, master: DataFrame, field_rules: Sequence[FieldRule] = FIELD_RULES) -> DataFrame:
+    """Cleaned rows with a report time, of master stations only, with the station attributes.
+
+    ``field_rules`` say which flags and which range each measurement may have;
+    a measurement without a rule is left as it is.
+    """
     timed = bronze_rows.where(F.col("obs_ts").isNotNull())
-    clean = apply_quality_flags_and_ranges(timed)
+    clean = apply_quality_flags_and_ranges(timed, field_rules)
     return join_station_master(clean, master).select(*SILVER_COLUMNS)
 
 

@@ -42,11 +42,9 @@ def approx_speed_quantiles(usable: DataFrame, accuracy: int = 10_000) -> DataFra
     than any other; rank error is at most 1/accuracy of the station's rows,
     and the value returned is always one of the observed speeds.
     """
-    return usable.groupBy("station_id").agg(
-        F.count("*").alias("n_obs"),
-        F.percentile_approx("wind_speed_ms", 0.5, accuracy).alias("approx_p50"),
-        F.percentile_approx("wind_speed_ms", 0.9, accuracy).alias("approx_p90"),
-    )
+    sketched = usable.groupBy("station_id").agg(
+        F.count("*").alias("n_obs"), F.percentile_approx("wind_speed_ms", [0.5, 0.9], accuracy).alias("__q"))
+    return sketched.select("station_id", "n_obs", F.get("__q", F.lit(0)).alias("approx_p50"), F.get("__q", F.lit(1)).alias("approx_p90"))
 
 
 def approx_reporting_stations(usable: DataFrame, rsd: float = 0.01) -> DataFrame:

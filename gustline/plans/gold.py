@@ -36,7 +36,7 @@ def station_hourly(spark: SparkSession, root: str) -> DataFrame:
 
 def hourly_grid(spark: SparkSession, root: str) -> DataFrame:
     """Every hour of each station's reporting span, gaps marked unobserved."""
-    return gold.hourly_grid(hourly_with_index(spark, root))
+    return gold.hourly_grid(persisted_hourly(spark, root))
 
 
 def wind_potential(spark: SparkSession, root: str) -> DataFrame:
@@ -85,7 +85,7 @@ def write_gold(spark: SparkSession, silver: DataFrame, gold_root: str) -> dict[s
              ("station_hourly", "station_daily", "region_daily", "region_monthly")}
     hourly = gold.wind_potential(hourly_with_index(spark, None, silver)).withColumn("year", F.year("hour_ts"))
     layers.write_layer(hourly.drop("hour_index"), paths["station_hourly"], partition_by="year",
-                       cluster_by=("station_id", "hour_ts"))
+                       cluster_by=("station_id", "hour_ts"), compact=True)
     persisted = spark.read.parquet(paths["station_hourly"])
     daily = gold.station_daily(persisted)
     layers.write_layer(daily, paths["station_daily"], partition_by=None)

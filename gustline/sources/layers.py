@@ -59,18 +59,20 @@ def write_station_csv(master: DataFrame, path: str) -> None:
 
 
 def write_layer(df: DataFrame, path: str, partition_by: str | None = "year", dynamic: bool = False,
-                cluster_by: tuple[str, ...] = ()) -> None:
+                cluster_by: tuple[str, ...] = (), compact: bool = False) -> None:
     """Write a layer as snappy Parquet, overwriting; optionally only the partitions present in ``df``.
 
-    A partitioned layer is first rebalanced on its partition column: adaptive
-    execution then splits a large year into advisory-sized tasks and merges
-    small ones, so each year is written as a few well-sized files rather than
-    one small file per input task.  ``cluster_by`` sorts rows within each file.
+    Rows are written by the tasks that made them, without a shuffle: the archive
+    keeps each year's files together, so a scan task feeds one or two years.
+    ``compact`` first rebalances rows on the partition column, for tables whose
+    tasks hold rows of every year, such as those behind an aggregation; adaptive
+    execution then writes each year as a few well-sized files.  ``cluster_by``
+    sorts rows within each file.
     """
-    if partition_by:
+    if partition_by and compact:
         df = df.hint("rebalance", partition_by)
     if cluster_by:
-        df = df.sortWithinPartitions(*cluster_by)
+        df = df.sortWithinPartitions(*([partition_by] if partition_by else []), *cluster_by)
     writer = df.write.mode("overwrite").option("compression", "snappy")
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")

@@ -351,3 +351,14 @@ def test_a_lag_may_be_longer_than_a_month(spark):
     wide = features.with_halo(hours, 8760, 0)
     found = features.own_rows(wide.select("*", *features.lag_columns([8760]))).collect()
     assert {r.hour_index: r.wind_speed_lag_8760h for r in found} == {0: None, 5000: None, 8760: 0.0, 17520: 8760.0}
+
+
+def test_cleaning_takes_other_flags_and_ranges(spark):
+    from dataclasses import replace
+
+    from gustline.functions.fields import RULES_BY_MEASUREMENT
+
+    rows = spark.createDataFrame([(5.0, "4"), (5.0, "1"), (50.0, "4")], "wind_speed_ms double, wind_speed_qc string")
+    own = [replace(RULES_BY_MEASUREMENT["wind_speed_ms"], accepted_flags=("4",), high=40)]
+    assert [r[0] for r in obs.apply_quality_flags_and_ranges(rows, own).collect()] == [5.0, None, None]
+    assert [r[0] for r in obs.apply_quality_flags_and_ranges(rows).collect()] == [None, 5.0, None]

@@ -5,7 +5,9 @@ from __future__ import annotations
 import contextlib
 import io
 
+from gustline.operators import observations as obs
 from gustline.plans import features, gold, layers
+from gustline.sources.layers import write_layer
 from tests.conftest import table_root
 
 
@@ -35,3 +37,12 @@ def test_model_table_windows_share_one_exchange(spark):
                         if "Exchange hashpartitioning" in line and "__bucket" in line]
     assert len(window_exchanges) == 1
     assert sum(1 for line in plan.splitlines() if line.lstrip(" +-:").startswith("Window [")) == 1
+
+
+def test_bronze_is_written_without_moving_the_reports(spark, tmp_path, monkeypatch):
+    written = []
+    writer = type(spark.range(1)).write
+    monkeypatch.setattr(type(spark.range(1)), "write", property(lambda df: written.append(df) or writer.fget(df)))
+    reports = spark.read.parquet(f"{table_root('sf0.001')}/observations.parquet")
+    write_layer(obs.bronze(reports), str(tmp_path / "bronze"))
+    assert "Exchange" not in plan_text(written[0])
