@@ -3,7 +3,7 @@
 An id is predicted from the ids before it: order 2 and order 1 name the id that
 followed the same two ids, or the same one, when they last occurred, and order 0
 has the frequencies of all ids so far.  The predictions are mixed by how often
-those with as much confidence were right, and the mix drives a range coder.
+pairs of them with as much confidence were right, and the mix drives a range coder.
 
 A block starts from nothing and is coded in many lanes: lane by lane, stretches
 of the block lie side by side and advance together, one id at a time, so that
@@ -23,12 +23,25 @@ LANE_IDS = 128
 # Order 0 shares 2 ** 22 among all ids; the mix splits 2 ** 10 among the orders.
 FREQUENCY_BITS, MIX_BITS = 22, 10
 PAIR_BITS = 16
-LEVELS = 4
-WORD_BITS = np.uint64(16)
+WORD_BITS, ALL_BITS, ONE = np.uint64(16), np.uint64(FREQUENCY_BITS + MIX_BITS), np.uint64(1)
 SETTLED = np.uint64(1 << 48)
 LEAST_RANGE = np.uint64(1 << 40)
 HEADER = struct.Struct("<IIIII")
 
+# A named id is kept above four bits: two for the confidence in it by order 2, then two for that by order 1.
+# With a bit for each order that was right, these bits of both make a case from 0 to 63.
+ID_BITS, RIGHT2, RIGHT1 = 4, 16, 32
+CASES = np.arange(64)
+
+
+def _confidence_steps(shift: int, right: int) -> np.ndarray:
+    """For each case, what an order's confidence changes by."""
+    sure = CASES >> shift & 3
+    return np.where(CASES & right, sure < 3, -(sure > 0).astype(np.int64)) << shift
+
+
+STEPS2, STEPS1 = _confidence_steps(2, RIGHT2), _confidence_steps(0, RIGHT1)
+
 
 class Predictor:
     """What both sides know before each step."""
@@ -36,10 +49,9 @@ class Predictor:
     def __init__(self, vocabulary: int):
         self.n = vocabulary
         self.counts = np.zeros(vocabulary, np.int64)
-        self.single = np.zeros((2, vocabulary), np.int64)  # the last follower of an id, and the confidence in it
-        self.pair = np.zeros((2, 1 << PAIR_BITS), np.int64)
-        self.right = np.ones((2, LEVELS))  # by order and confidence: how often the prediction was right, of how many
-        self.tried = np.full((2, LEVELS), 4.0)
+        self.single = np.zeros(vocabulary, np.int64)  # the last follower of an id, and the confidence in it
+        self.pair = np.zeros(1 << PAIR_BITS, np.int64)
+        self.cases = np.full(64, 1.0)  # how often each case occurred
         self.steps, self.seen = 0, []
         self._refresh()
 
@@ -52,29 +64,50 @@ class Predictor:
         learned = np.concatenate([[0], np.cumsum(self.counts)]) * free // total if self.counts.any() else even
         # A share of the frequencies stays even, for ids that have not occurred yet.
         self.below = (np.arange(self.n + 1) + (learned * 63 + even) // 64).astype(np.uint64)
+        self.frequency = np.diff(self.below)
 
-    def predict(self, before: np.ndarray, last: np.ndarray) -> tuple:
-        """The ids that order 2 and order 1 name, and what the mix gives to each."""
+    def predict(self, before: np.ndarray, last: np.ndarray) -> None:
+        """Find the ids that order 2 and order 1 name, and share the range among the orders."""
         self.last, self.hash = last, ((before * 0x9E3779B1 + last * 0x85EBCA6B) >> 7) & ((1 << PAIR_BITS) - 1)
-        (two, self.sure2), (one, self.sure1) = self.pair[:, self.hash], self.single[:, last]
-        scale = 1 << MIX_BITS
-        hit = self.right / self.tried
-        share2 = np.clip((hit[0] * scale).astype(np.int64), 1, scale - 3)[self.sure2]
-        share1 = np.clip(((scale - share2) * hit[1][self.sure1]).astype(np.int64), 1, scale - share2 - 1)
-        self.two, self.one = two, one
-        return two, one, share2.astype(np.uint64), share1.astype(np.uint64)
-
-    def learn(self, ids: np.ndarray) -> None:
-        for order, (table, at, named, sure) in enumerate(((self.pair, self.hash, self.two, self.sure2), (self.single, self.last, self.one, self.sure1))):
-            right = named == ids
-            self.tried[order] += np.bincount(sure, minlength=LEVELS)
-            self.right[order] += np.bincount(sure[right], minlength=LEVELS)
-            table[0, at] = np.where(right | (sure > 0), named, ids)
-            table[1, at] = np.where(right, np.minimum(sure + 1, LEVELS - 1), np.maximum(sure - 1, 0))
+        self.two, self.one = self.pair.take(self.hash), self.single.take(last)
+        self.sure = (self.two | self.one) & 15
+        self.named2, self.named1 = self.two >> ID_BITS, self.one >> ID_BITS
+        neither, only2, only1, both = self.cases.reshape(4, 16)
+        scale, every = 1 << MIX_BITS, neither + only2 + only1 + both
+        share2 = np.clip(((only2 + both) / every * scale).astype(np.int64), 1, scale - 3)
+        share1 = np.clip((only1 / every * scale).astype(np.int64), 1, scale - 1 - share2)
+        self.end2 = (share2 << FREQUENCY_BITS).astype(np.uint64)
+        self.end1 = (share2 + share1 << FREQUENCY_BITS).astype(np.uint64)
+        self.rest = (scale - share2 - share1).astype(np.uint64)
+        # By case: where its part of the range starts, how long it is, and what it gives to each unit of order 0.
+        none = np.zeros(16, np.uint64)
+        self.start = np.concatenate([self.end1, none, self.end2, none])
+        self.size = np.concatenate([none, self.end2, self.end1 - self.end2, self.end2])
+        self.unit = np.concatenate([self.rest, none, none, none])
+
+    def find(self, value: np.ndarray) -> np.ndarray:
+        """The ids in whose parts of the range the values lie."""
+        end1 = self.end1.take(self.sure)
+        ids = np.where(value < self.end2.take(self.sure), self.named2, self.named1)
+        rest = np.flatnonzero(value >= end1)
+        ids[rest] = np.searchsorted(self.below, (value[rest] - end1[rest]) // self.rest.take(self.sure[rest]), "right") - 1
+        return ids
+
+    def learn(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Take in the next ids; returns where their parts of the range start and how long they are."""
+        case = self.sure + (self.named2 == ids) * RIGHT2 + (self.named1 == ids) * RIGHT1
+        unit = self.unit.take(case)
+        part = self.start.take(case) + self.below.take(ids) * unit, self.size.take(case) + self.frequency.take(ids) * unit
+        self.cases += np.bincount(case, minlength=64)
+        fresh = ids << ID_BITS
+        # An id that nobody was sure of gives way to the one that came.
+        self.pair[self.hash] = np.where(case & (RIGHT2 | 12), self.two + STEPS2.take(case), fresh)
+        self.single[self.last] = np.where(case & (RIGHT1 | 3), self.one + STEPS1.take(case), fresh)
         self.seen.append(ids)
         self.steps += 1
         if self.steps % 16 == 0 or self.steps in (1, 2, 4, 8):
             self._refresh()
+        return part
 
 
 def _lanes(n: int) -> tuple[int, int]:
@@ -96,31 +129,25 @@ def encode_block(ids: np.ndarray) -> bytes:
     low, width = np.zeros(lanes, np.uint64), np.full(lanes, 2**64 - 1, np.uint64)
     out_lane, out_word = [], []
     before = last = np.zeros(lanes, np.int64)
-    all_lanes, unit, top = np.arange(lanes), np.uint64(FREQUENCY_BITS), np.uint64(1 << MIX_BITS)
     for now in table:
-        two, one, share2, share1 = model.predict(before, last)
-        rest = top - share2 - share1
-        start = ((share2 + share1) << unit) + model.below[now] * rest
-        size = (model.below[now + 1] - model.below[now]) * rest
-        is_one, is_two = one == now, two == now
-        start, size = np.where(is_one, share2 << unit, start), np.where(is_one, share1 << unit, size)
-        start, size = np.where(is_two, np.uint64(0), start), np.where(is_two, share2 << unit, size)
-        part = width >> np.uint64(FREQUENCY_BITS + MIX_BITS)
-        low += part * start
-        width = part * size
-        moving = all_lanes
+        model.predict(before, last)
+        start, size = model.learn(now)
+        width >>= ALL_BITS
+        low += width * start
+        width *= size
+        moving = None
         while len(moving := _unsettled(low, width, moving)):
+            words = low[moving]
             out_lane.append(moving)
-            out_word.append((low[moving] >> np.uint64(48)).astype("<u2"))
-            low[moving] <<= WORD_BITS
+            out_word.append((words >> np.uint64(48)).astype("<u2"))
+            low[moving] = words << WORD_BITS
             width[moving] <<= WORD_BITS
-        model.learn(now)
         before, last = last, now
     for shift in (48, 32, 16, 0):
-        out_lane.append(all_lanes)
+        out_lane.append(np.arange(lanes))
         out_word.append((low >> np.uint64(shift)).astype("<u2"))
     lane = np.concatenate(out_lane)
-    words = np.concatenate(out_word)[np.argsort(lane, kind="stable")]
+    words = np.concatenate(out_word)[np.argsort(lane.astype(np.uint16), kind="stable")]
     body = np.bincount(lane, minlength=lanes).astype("<u4").tobytes() + words.tobytes()
     return HEADER.pack(n, lanes, steps, model.n, zlib.crc32(ids.astype("<u4").tobytes())) + body
 
@@ -141,30 +168,21 @@ def decode_block(data: bytes) -> np.ndarray:
         at += 1
     table = np.empty((steps, lanes), np.int64)
     before = last = np.zeros(lanes, np.int64)
-    all_lanes, unit, top = np.arange(lanes), np.uint64(FREQUENCY_BITS), np.uint64(1 << MIX_BITS)
     most = np.uint64((1 << (FREQUENCY_BITS + MIX_BITS)) - 1)
     for step in range(steps):
-        two, one, share2, share1 = model.predict(before, last)
-        rest = top - share2 - share1
-        part = width >> np.uint64(FREQUENCY_BITS + MIX_BITS)
-        value = np.minimum((code - low) // part, most)
-        above = (share2 + share1) << unit
-        is_two = value < share2 << unit
-        is_one = ~is_two & (value < above)
-        now = np.searchsorted(model.below, (np.maximum(value, above) - above) // rest, "right") - 1
-        start = np.where(is_two, np.uint64(0), np.where(is_one, share2 << unit, above + model.below[now] * rest))
-        size = np.where(is_two, share2 << unit, np.where(is_one, share1 << unit, (model.below[now + 1] - model.below[now]) * rest))
-        now = np.where(is_two, two, np.where(is_one, one, now))
-        low += part * start
-        width = part * size
-        moving = all_lanes
+        model.predict(before, last)
+        width >>= ALL_BITS
+        now = table[step] = model.find(np.minimum((code - low) // width, most))
+        start, size = model.learn(now)
+        low += width * start
+        width *= size
+        moving = None
         while len(moving := _unsettled(low, width, moving)):
             low[moving] <<= WORD_BITS
             width[moving] <<= WORD_BITS
-            code[moving] = (code[moving] << WORD_BITS) | words[np.minimum(at[moving], len(words) - 1)]
-            at[moving] += 1
-        table[step] = now
-        model.learn(now)
+            place = at[moving]
+            code[moving] = (code[moving] << WORD_BITS) | words.take(place, mode="clip")
+            at[moving] = place + 1
         before, last = last, now
     ids = table.T.ravel()[:n]
     if zlib.crc32(ids.astype("<u4").tobytes()) != checksum:
@@ -172,15 +190,17 @@ def decode_block(data: bytes) -> np.ndarray:
     return ids
 
 
-def _unsettled(low: np.ndarray, width: np.ndarray, lanes: np.ndarray) -> np.ndarray:
-    """The lanes whose first word cannot change any more.
+def _unsettled(low: np.ndarray, width: np.ndarray, lanes: np.ndarray | None) -> np.ndarray:
+    """Those of the lanes (None: all) whose first word cannot change any more.
 
     A range that has become narrow while its first word is still open is cut off
     at the next boundary, which settles the word.
     """
-    a, w = low[lanes], width[lanes]
-    settled = (a ^ (a + (w - np.uint64(1)))) < SETTLED
-    narrow = ~settled & (w < LEAST_RANGE)
+    a, w = (low, width) if lanes is None else (low[lanes], width[lanes])
+    settled = (a ^ (a + (w - ONE))) < SETTLED
+    narrow = (w < LEAST_RANGE) & ~settled
+    moving = np.flatnonzero(settled | narrow)
     if narrow.any():
-        width[lanes[narrow]] = (np.uint64(0) - a[narrow]) & (LEAST_RANGE - np.uint64(1))
-    return lanes[settled | narrow]
+        cut = np.flatnonzero(narrow)
+        width[cut if lanes is None else lanes[cut]] = (np.uint64(0) - a[cut]) & (LEAST_RANGE - ONE)
+    return moving if lanes is None else lanes[moving]

@@ -11,6 +11,8 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import cache
+from struct import pack
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +27,8 @@ from gustline.llm.range_coder import decode_block, encode_block
 BLOCK_IDS = 1 << 20
 # Words whose ids a worker remembers.
 REMEMBERED = 500_000
-# Lower-case ASCII letters at a word's start, and what follows them if it is parted from them for sure.
-LETTERS_FIRST = re.compile(rb"([a-z]+)([\x00-&(-@\[-`{-\x7f].*)?", re.DOTALL)
+# Letters at a word's start, and what follows them if it is parted from them for sure.
+LETTERS_FIRST = re.compile(r"([^\W\d_]+)([\x00-&(-@\[-`{-\x7f].*)?", re.DOTALL)
 BLOCK_SCHEMA = "part int, before long, n_ids long, doc_ids array<long>, lengths array<long>, payload binary"
 
 
@@ -35,9 +37,10 @@ class TextEncoder:
 
     ``words_apart`` says that the tokenizer drops white space and never joins
     what it parts, so that each word's ids can be found once and remembered.
-    It must also keep a run of lower-case ASCII letters whole and part it from
-    ASCII characters other than letters and apostrophes.  Such runs need no
-    normalizing or splitting and go straight to the tokenizer's model.
+    It must also keep a run of lower-case letters in composed form whole, each
+    letter spelled alike wherever it stands, and part it from ASCII characters
+    other than letters and apostrophes.  Such runs need no normalizing or
+    splitting and go straight to the tokenizer's model.
     """
 
     def __init__(self, tokenizer_json: str, words_apart: bool):
@@ -48,17 +51,22 @@ class TextEncoder:
         self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.model = self.tokenizer.model
         self.memory = _Memory(self._encode_word)
+        self.spelling = _Spelling(self.tokenizer.pre_tokenizer)
 
     def _encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _encode_word(self, word: bytes) -> bytes:
-        if (parts := LETTERS_FIRST.fullmatch(word)) is None:
-            return self._encode(word.decode())
-        letters, rest = parts.groups()
-        if rest:
-            return self.memory[letters] + self.memory[rest]
-        return np.array([t.id for t in self.model.tokenize(letters.decode())], "<u4").tobytes()
+        text = word.decode()
+        if not (word.isalpha() and word.islower()):
+            parts = LETTERS_FIRST.fullmatch(text)
+            if parts and parts[2]:
+                return self.memory[parts[1].encode()] + self.memory[parts[2].encode()]
+            if not parts or not text.isalpha() or text != text.lower() or not is_normalized("NFC", text):
+                return self._encode(text)
+            text = text.translate(self.spelling)
+        ids = [t.id for t in self.model.tokenize(text)]
+        return pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str) -> bytes:
         if not self.words_apart:
@@ -80,6 +88,17 @@ class _Memory(dict):
         return ids
 
 
+class _Spelling(dict):
+    """How the tokenizer's model spells each letter."""
+
+    def __init__(self, pre_tokenizer):
+        self.pre_tokenizer = pre_tokenizer
+
+    def __missing__(self, letter: int) -> str:
+        spelled = self[letter] = "".join(part for part, _ in self.pre_tokenizer.pre_tokenize_str(chr(letter)))
+        return spelled
+
+
 @cache
 def encoder_of(tokenizer_json: str, words_apart: bool) -> TextEncoder:
     return TextEncoder(tokenizer_json, words_apart)
