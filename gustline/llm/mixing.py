@@ -153,8 +153,9 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float], text_col: str = "
     documents, pieces = mix_sources(docs, weights, text_col=text_col, **how)
     taken = pieces.groupBy("position", "repeat").agg(F.sort_array(F.collect_list(F.struct("from_word", "to_word"))).alias("pieces"))
     words = F.regexp_extract_all(F.col("row").getField(text_col), F.lit(SPACED_WORD), F.lit(0))
-    stretches = F.transform("pieces", lambda p: F.array_join(
-        F.slice("words", (p["from_word"] + 1).cast("int"), (p["to_word"] - p["from_word"]).cast("int")), ""))
-    mixed = documents.join(taken, "position").withColumn("words", words).withColumn("mixed", F.array_join(stretches, ""))
+    # As a bound variable the words are found once, not again for every piece.
+    mixed = F.transform(F.array(words), lambda w: F.array_join(F.transform("pieces", lambda p: F.array_join(
+        F.slice(w, (p["from_word"] + 1).cast("int"), (p["to_word"] - p["from_word"]).cast("int")), "")), ""))
+    mixed = documents.join(taken, "position").withColumn("mixed", F.get(mixed, F.lit(0)))
     row = F.col("row").withField(text_col, F.col("mixed"))
     return unfold(mixed.select((row.withField(length_col, F.length("mixed").cast("long")) if length_col else row).alias("row")))
