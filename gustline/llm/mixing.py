@@ -1,7 +1,8 @@
 """Mixing sources to target weights.
 
-Each source's words are packed into blocks of a fixed length.  For every output
-shard the number of blocks from each source is drawn from a multinomial
+Each source's words are packed into blocks of a fixed length.  A document no
+longer than a block belongs whole to the block in which it begins; a longer one is
+cut at the blocks' borders.  For every output shard the number of blocks from each source is drawn from a multinomial
 distribution over what the sources still have to give.  A source's slots are
 numbered across shards and mapped to its blocks by pseudorandom permutations,
 one for each pass over the source; slots and blocks then meet by index.
@@ -92,7 +93,9 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], share: float = 1.5, m
     - pieces, one for each stretch of a document in a block of the mix:
       ``position``, ``from_word`` (counted from 0), ``to_word`` (not included),
       ``repeat`` (0 the first time the source is gone through), ``shard`` and
-      ``slot``.
+      ``slot``.  Documents of up to ``block_words`` words are one stretch, so
+      blocks differ a little in size, and what a source gives in all may be
+      somewhat above or below its target.
 
     Sources are named in the mix's settings, so their sums fit on the driver.
     Texts without a word are never taken.  The same rows give the same mix.
@@ -135,8 +138,11 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], share: float = 1.5, m
     lined = lined.join(F.broadcast(known), F.col("source").eqNullSafe(F.col("name")))
     length = F.lit(block_words)
     begin = F.col("block") * length - F.col("start")
-    packed = lined.withColumn("block", F.explode(F.sequence(F.expr(f"start div {block_words}"), F.expr(f"(start + size - 1) div {block_words}")))).select(
-        "source_no", "block", "position", F.greatest(begin, F.lit(0)).alias("from_word"), F.least(begin + length, F.col("size")).alias("to_word"))
+    whole = F.col("size") <= length
+    last = F.when(whole, F.expr(f"start div {block_words}")).otherwise(F.expr(f"(start + size - 1) div {block_words}"))
+    packed = lined.withColumn("block", F.explode(F.sequence(F.expr(f"start div {block_words}"), last))).select(
+        "source_no", "block", "position", F.greatest(begin, F.lit(0)).alias("from_word"),
+        F.when(whole, F.col("size")).otherwise(F.least(begin + length, F.col("size"))).alias("to_word"))
     # The slots grow with the input, whatever size Spark expects of them, so they are never broadcast.
     pieces = packed.hint("merge").join(drawn, ["source_no", "block"]).drop("source_no", "block")
     documents = rows.join(F.broadcast(known), F.col("source").eqNullSafe(F.col("name"))).select("position", "size", "source_size", "target", "row")
@@ -144,18 +150,25 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], share: float = 1.5, m
 
 
 def mixed_documents(docs: DataFrame, weights: Sequence[float], text_col: str = "text", length_col: str | None = None, **how) -> DataFrame:
-    """The mix as documents: what is taken of each text, as often as its source is gone through.
+    """The mix as documents: each unbroken run of words that is taken of a text, as often as its source is gone through.
 
-    A document that is taken twice gives two rows.  Words keep the white space
-    around them, so a text that is taken whole stays as it was.  ``length_col``,
-    if given, holds the new text's characters.
+    A text of which the mix leaves out a middle part gives a row for what stands
+    before the gap and one for what stands behind it, and a document that is taken
+    twice gives its rows twice.  Words keep the white space around them, so a text
+    that is taken whole stays as it was.  ``length_col``, if given, holds the new
+    text's characters.
     """
     documents, pieces = mix_sources(docs, weights, text_col=text_col, **how)
-    taken = pieces.groupBy("position", "repeat").agg(F.sort_array(F.collect_list(F.struct("from_word", "to_word"))).alias("pieces"))
+    taken = pieces.groupBy("position", "repeat").agg(F.collect_list("from_word").alias("begins"), F.collect_list("to_word").alias("ends"))
+    # A run begins where no piece ends, and ends where none begins.
+    runs = F.arrays_zip(F.sort_array(F.array_except("begins", "ends")).alias("begin"), F.sort_array(F.array_except("ends", "begins")).alias("end"))
+    taken = taken.select("position", runs.alias("runs"))
     words = F.regexp_extract_all(F.col("row").getField(text_col), F.lit(SPACED_WORD), F.lit(0))
-    # As a bound variable the words are found once, not again for every piece.
-    mixed = F.transform(F.array(words), lambda w: F.array_join(F.transform("pieces", lambda p: F.array_join(
-        F.slice(w, (p["from_word"] + 1).cast("int"), (p["to_word"] - p["from_word"]).cast("int")), "")), ""))
-    mixed = documents.join(taken, "position").withColumn("mixed", F.get(mixed, F.lit(0)))
+    # As a bound variable the words are found once, not again for every run.
+    texts = F.transform(F.array(words), lambda w: F.transform("runs", lambda r: F.array_join(
+        F.slice(w, (r["begin"] + 1).cast("int"), (r["end"] - r["begin"]).cast("int")), "")))
+    # The old text goes first, or every run would carry a copy of it.
+    row = F.col("row").withField(text_col, F.lit(None).cast("string"))
+    mixed = documents.join(taken, "position").select(row.alias("row"), F.get(texts, F.lit(0)).alias("texts")).select("row", F.explode("texts").alias("mixed"))
     row = F.col("row").withField(text_col, F.col("mixed"))
     return unfold(mixed.select((row.withField(length_col, F.length("mixed").cast("long")) if length_col else row).alias("row")))

@@ -53,3 +53,19 @@ def test_texts_taken_whole_stay_as_they_were(spark):
     assert all(r.n_chars == len(r.text) for r in mixed.collect())
     assert mixing.mixed_documents(docs.limit(0), (1,)).count() == 0
     assert mixing.mixed_documents(docs.where(F.col("text") == ""), (1,)).count() == 0
+
+
+def test_texts_of_the_mix_are_unbroken_runs_and_short_documents_stay_whole(spark):
+    texts = {i: " ".join(f"{i}.{k}" for k in range(n)) for i, n in enumerate([3, 8, 5, 7, 1, 200, 8, 6, 90, 2] * 5)}
+    docs = spark.createDataFrame([(i, t, "a") for i, t in texts.items()], "doc_id long, text string, source string")
+    mixed = [(r.doc_id, r.text) for r in mixing.mixed_documents(docs, (1,), share=0.5, block_words=8).collect()]
+    runs = Counter(i for i, _ in mixed)
+    assert max(runs.values()) > 1 and len(runs) < len(texts)
+    for i, text in mixed:
+        assert text.strip() and text in texts[i]
+        assert text == texts[i] or len(texts[i].split()) > 8
+    # Runs of one text have a gap between them.
+    for i in runs:
+        spans = sorted((int(t.split()[0].split(".")[1]), int(t.split()[-1].split(".")[1])) for j, t in mixed if j == i)
+        assert all(b > a + 1 for (_, a), (b, _) in zip(spans, spans[1:]))
+    assert abs(sum(len(t.split()) for _, t in mixed) - sum(len(t.split()) for t in texts.values()) / 2) <= 80
