@@ -1,9 +1,11 @@
 """Chat conversations as training windows with a loss mask.
 
-Every turn's place is the number of tokens before it.  A conversation is cut
-into spans of equal length on that line, and a turn belongs to the span in which
-it begins, so turns stay whole.  A window holds the conversation's system turn,
-the last turns before the span as history, and the span's own turns.  Only the
+Every turn's place is the number of tokens before it.  A conversation that fits
+the budget is one window.  A longer one is cut into spans of equal length on that
+line, and a turn belongs to the span in which it begins, so turns stay whole.  A
+window holds the conversation's system turn, the turns right before the span's
+first one as history, and the span's own turns.  The last turn before them is
+always there, however long, so no reply is learned without its prompt.  Only the
 text of assistant turns that are the window's own counts for the loss.
 """
 
@@ -39,8 +41,8 @@ def chat_windows(turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "t
 
     A token is a word, and each turn takes a few more.  A window keeps to
     ``budget`` tokens if its system turn has at most ``system`` and every turn at
-    most half of what ``system`` and ``history`` leave; longer turns stay whole
-    and make it longer.  A first turn with the role ``system`` is the system turn.
+    most a third of the rest, and half of what ``history`` leaves of it; longer
+    turns stay whole and make it longer.  A first turn with the role ``system`` is the system turn.
     ``context_turns`` counts the repeated turns at the window's start; ``loss``
     lists the ``start`` and ``stop`` of the text to learn, in characters.
 
@@ -48,7 +50,7 @@ def chat_windows(turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "t
     rows count as turns.  Null texts and roles count as empty.  Texts may hold
     control strings: they are escaped, and ``read_turns`` restores them.
     """
-    span = (budget - system - history) // 2
+    span = min((budget - system - history) // 2, (budget - system) // 3)
     history = min(history, span)
     role, text = F.coalesce(role_col, F.lit("")), F.coalesce(text_col, F.lit(""))
     rows = turns.select(
@@ -56,13 +58,20 @@ def chat_windows(turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "t
         (F.regexp_count(text, F.lit(WORD)) + TURN_TOKENS).cast("long").alias("tokens"),
     ).withColumn("line", F.expr(f"turn div {LINE_TURNS}"))
     placed = running_total(rows, ["conv"], "line", [F.col("turn"), F.col("role"), F.col("text")], "tokens", "place")
-    placed = staged(placed.select("conv", "place", F.expr(f"place div {span}").alias("window"), (F.col("role") == "assistant").alias("learn"),
+    # The turns that begin within the budget show whether the conversation ends there, too.
+    end, near = F.col("place") + F.col("tokens"), Window.partitionBy("conv", F.expr(f"place div {budget + 1}"))
+    placed = placed.withColumn("end", end).withColumn("fits", F.max("end").over(near) <= budget)
+    window, following = (F.when(F.col("fits"), F.lit(0)).otherwise(F.expr(f"{at} div {span}")).cast("long") for at in ("place", "end"))
+    placed = staged(placed.select("conv", "place", "fits", window.alias("window"), following.alias("following"), (F.col("role") == "assistant").alias("learn"),
                                   F.concat(F.lit(TURN), escape(F.col("role")), F.lit(TEXT)).alias("head"), escape(F.col("text")).alias("body"),
                                   ((F.col("place") == 0) & (F.col("role") == "system")).alias("system")), "placed_turns")
 
     ahead = (F.col("window") + 1) * span - F.col("place")
-    uses = F.when(~F.col("system") & (ahead <= history), F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
-    own = placed.withColumn("later", F.explode(uses)).withColumn("window", F.col("window") + F.col("later")).withColumn("repeated", F.col("later") == 1)
+    # The last turn before a window's first one ends where that begins, maybe several spans on.
+    again = F.when(F.col("system") | F.col("fits"), F.lit(None)).when(F.col("following") > F.col("window"), F.col("following")).when(
+        ahead <= history, F.col("window") + 1)
+    uses = F.array_compact(F.array("window", again))
+    own = placed.withColumn("use", F.explode(uses)).withColumn("repeated", F.col("use") > F.col("window")).withColumn("window", F.col("use"))
     last = placed.groupBy(F.col("conv").alias("of")).agg(F.max("window").alias("last")).where("last > 0")
     systems = placed.where("system").join(last, F.col("conv").eqNullSafe(F.col("of"))).withColumn(
         "window", F.explode(F.sequence(F.lit(1).cast("long"), "last"))).withColumn("repeated", F.lit(True))

@@ -32,5 +32,25 @@ def test_windows_give_back_every_turn_once_and_in_order(spark):
     assert any(w.context_turns > 1 for w in second)
 
 
+def test_every_window_begins_with_what_directly_precedes_it(spark):
+    # Made-up turns with prompts of many lengths, up to several windows long.
+    lengths = {1: [600, 100], 2: [1100, 100], 3: [300, 20, 520, 30, 700, 10, 3000, 40, 5, 5], 4: [250, 250, 250, 258], 5: [250, 250, 250, 259]}
+    rows = [(c, i, "assistant" if i % 2 else "user", f"{c}.{i} " * n) for c, ns in lengths.items() for i, n in enumerate(ns)]
+    rows += [(6, 0, "system", "be brief"), (6, 1, "user", "ask " * 1500), (6, 2, "assistant", "answer")]
+    windows = chat.chat_windows(spark.createDataFrame(rows, SCHEMA)).withColumn("turns", chat.read_turns(F.col("formatted"), F.lit(0)))
+    found = windows.orderBy("conv", "window").collect()
+    for conv in range(1, 7):
+        want, at = [(r, t) for c, _, r, t in rows if c == conv], 0
+        for w in (w for w in found if w.conv == conv):
+            turns = [tuple(t) for t in w.turns]
+            context = turns[:w.context_turns]
+            if conv == 6 and context:
+                assert context.pop(0) == want[0]
+            assert context == want[at - len(context):at] and (context or at <= (conv == 6))
+            at += len(turns) - w.context_turns
+        assert at == len(want)
+    assert [sum(w.conv == conv for w in found) for conv in (1, 4)] == [1, 1] and sum(w.conv == 5 for w in found) > 1
+
+
 def test_an_empty_table_has_no_windows(spark):
     assert chat.chat_windows(spark.createDataFrame([], SCHEMA)).count() == 0
