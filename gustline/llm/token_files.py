@@ -29,6 +29,8 @@ BLOCK_IDS = 1 << 20
 REMEMBERED = 500_000
 # Letters at a word's start, and what follows them if it is parted from them for sure.
 LETTERS_FIRST = re.compile(r"([^\W\d_]+)([\x00-&(-@\[-`{-\x7f].*)?", re.DOTALL)
+# The first bytes of the combining marks that can join an ASCII letter (U+0300 to U+036F).
+MARKS = (b"\xcc", b"\xcd")
 BLOCK_SCHEMA = "part int, before long, n_ids long, doc_ids array<long>, lengths array<long>, payload binary"
 
 
@@ -73,6 +75,9 @@ class TextEncoder:
             return self._encode(text)
         data = text.encode()
         if self.folds and not any(s in data.lower() for s in self.special):
+            if any(m in data for m in MARKS):
+                # The tokenizer composes first: J with a caron stays two characters, j with a caron becomes one.
+                return b"".join(self.memory[w if any(m in w for m in MARKS) else w.lower()] for w in data.split())
             data = data.lower()
         return b"".join(map(self.memory.__getitem__, data.split()))
 

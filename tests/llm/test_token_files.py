@@ -61,6 +61,10 @@ def test_words_give_what_they_give_in_whole_texts():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
         encoder = token_files.TextEncoder(f.read(), words_apart=True)
     rng = random.Random(5)
-    for _ in range(3000):
-        text = "".join(rng.choice("abcdetrsv ABZ'é́ß .,1<|>_-[]{}@\x00\x1c\x85\n") for _ in range(rng.randint(1, 30)))
+    # Capitals that have no composed form with a mark, though their small letters have one.
+    marked = ["H\u0331", "J\u030c", "T\u0308", "W\u030a", "Y\u030a", "T\u0344"]
+    letters = [*"abcdetrsv ABZ'é́ß .,1<|>_-[]{}@\x00\x1c\x85\n"]
+    texts = ["".join(rng.choice(letters) for _ in range(rng.randint(1, 30))) for _ in range(3000)]
+    texts += ["".join(rng.choice(letters + marked) for _ in range(rng.randint(1, 30))) for _ in range(3000)]
+    for text in marked + texts:
         assert encoder.encode(text) == np.array(encoder.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), text
