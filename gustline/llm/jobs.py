@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gustline.llm import chat, language, mixing, neighbours, sharding, simhash, url_rules
+from gustline.llm import chat, language, mixing, neighbours, quality, sharding, simhash, url_rules, whitening
 from gustline.llm.exact_dedup import DigestIndex
 from gustline.llm.pieces import decode_pieces, encode_pieces
 from gustline.llm.token_files import read_token_files, write_token_files
@@ -85,6 +85,24 @@ def vector_neighbours(spark: SparkSession, root: str) -> DataFrame:
     return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))
 
 
+def whitened_vectors(vectors: DataFrame) -> DataFrame:
+    """Every vector of whole numbers on each of the 32 leading components, with the share of all variance that a component explains."""
+    blocks = whitening.packed_vectors(vectors, "vec_id", "vector")
+    model = whitening.fit_whitening(blocks)
+    explained = F.array(*[F.lit(float(v / model.total_variance)) for v in model.variances]).cast("array<double>")
+    rows = whitening.whitened(blocks, model).select("id", "deviation", F.posexplode("values").alias("at", "whitened"))
+    return rows.select(
+        F.col("id").alias("vec_id"), (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), F.col("deviation").try_cast("long").alias("deviation"),
+        "whitened", F.get(explained, F.col("at")).alias("explained"), F.lit(whitening.identity_error(blocks, model)).alias("identity_error"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """The measures of every document, whether it fails the base rules, and whether all quality rules let it pass."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return quality.judge_quality(docs).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", F.expr(" OR ".join(quality.BASE_RULES.values())).alias("base_failed"), "kept")
+
+
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format conversations into training windows and read them back: digests of all turns and of what counts for the loss."""
     windows = chat.chat_windows(turns)
