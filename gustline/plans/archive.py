@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.operators import observations as obs
@@ -53,12 +53,14 @@ def scan_observations(spark: SparkSession, root: str) -> DataFrame:
 def scan_pruned(spark: SparkSession, root: str, years=(2019,), states=("TX",)) -> DataFrame:
     """Report rows of the chosen directory years and of master stations in the chosen states.
 
-    The chosen files are resolved from the inventory first; only they are
-    read (their paths are pushed into the scan).
+    The years' directories reach the scan as path prefixes, so files and row
+    groups of other years are skipped by their statistics.  For an archive of CSV
+    files see ``reports_from_folder``, which opens the chosen files alone.
     """
     stations = station_master(spark, root).where(F.col("state").isin(*states))
-    files = rep.pruned_files(file_inventory(spark, root), years, stations)
-    return rep.scan_observations(tables.observations(spark, root), files)
+    inventory = file_inventory(spark, root)
+    of_years = rep.restrict_to_directories(tables.observations(spark, root), rep.pruned_files(inventory, years, None))
+    return rep.scan_observations(of_years, rep.pruned_files(inventory, years, stations))
 
 
 def refresh_changed_years(spark: SparkSession, root: str, bronze_path: str | None = None,
@@ -77,24 +79,28 @@ def refresh_changed_years(spark: SparkSession, root: str, bronze_path: str | Non
     return summary.select("year", "n_new", "n_changed", "n_removed")
 
 
-def reports_from_folder(spark: SparkSession, archive_root: str) -> DataFrame:
+def reports_from_folder(spark: SparkSession, archive_root: str, years=None, stations: DataFrame | None = None, numbered: bool = False) -> DataFrame:
     """Report rows of a live CSV archive folder, each file bound by its own header.
 
-    Files are listed and their first lines read inside tasks; only the file
-    URIs and headers (metadata, one entry per file) come back to group the
-    files by header layout for the CSV scans.  ``source_file`` is the path
+    Only files of the chosen directory years and ``stations`` are opened, by
+    default all.  Their first lines are read inside tasks into a table of
+    headers; the reports then take one scan.  ``source_file`` is the path
     relative to the archive root, as in the listings.
     """
+    # One id for each station of a listing, so they fit into the scan's condition.
+    ids = None if stations is None else [r[0] for r in stations.select("station_id").distinct().collect()]
+
+    def chosen(uri: Column) -> Column:
+        path = arc.relative_path(uri, archive_root)
+        of_year = F.lit(True) if years is None else arc.path_year(path).isin([str(y) for y in years])
+        return of_year if ids is None else of_year & arc.path_station(path).isin(ids)
+
+    everything = years is None and stations is None
     inventory = arc.inventory_folder(spark, archive_root)
-    headers = arc.read_headers(inventory)
-    files = [(r["uri"], list(r["header"])) for r in
-             inventory.join(headers, "path").select("uri", "header").collect()]
-    reports = rep.read_archive_csv(spark, files)
-    relative = inventory.select(F.col("uri").alias("source_file"), F.col("path").alias("__rel"))
-    from gustline.operators.joins import join_dimension
-
-    return join_dimension(reports, relative, "source_file", "inner").withColumn(
-        "source_file", F.col("__rel")).drop("__rel").select(*rep.SCAN_COLUMNS)
+    inventory = inventory if everything else inventory.where(chosen(F.col("uri")))
+    headers = new_run_dir(spark, "archive_headers")
+    inventory.select("path", "uri").join(arc.read_headers(inventory), "path").write.parquet(headers)
+    return rep.read_archive_csv(archive_root, spark.read.parquet(headers), None if everything else chosen, numbered)
 
 
 def bronze_from_folder(spark: SparkSession, archive_root: str, bronze_path: str | None = None) -> DataFrame:

@@ -91,8 +91,11 @@ def plan_refresh(spark: SparkSession, root: str, listing: DataFrame, loaded_path
     return ledger.fed_years(gone) | ledger.fed_years(come)
 
 
-def rebuild(spark: SparkSession, root: str, years: Years, bronze_path: str, silver_path: str, listing: DataFrame) -> None:
-    """Recompute and overwrite the given report-year partitions of both layers (None: the NULL year) from a listing's files."""
+def rebuild(spark: SparkSession, root: str, years: Years, fed: Years, bronze_path: str, silver_path: str, listing: DataFrame) -> None:
+    """Recompute and overwrite the given report-year partitions of both layers (None: the NULL year) from a listing's files.
+
+    ``fed`` are all years that these files feed.
+    """
     if not years:
         return
     keep = report_time(F.col("date")).isNull() if None in years else F.lit(False)
@@ -100,7 +103,7 @@ def rebuild(spark: SparkSession, root: str, years: Years, bronze_path: str, silv
         keep = keep | F.col("date").startswith(f"{year:04d}-")
     scoped = rep.scan_observations(tables.observations(spark, root).where(keep), arc.inventory_from_listing(listing))
     bronze = obs.bronze(scoped, carry=("source_file",)).where(_in_years(F.col("year"), years))
-    _replace_years(spark, bronze, _years_of(scoped.select(F.year(report_time(F.col("date"))).alias("year"))), years, bronze_path, layers.BRONZE_LAYER_SCHEMA)
+    _replace_years(spark, bronze, fed, years, bronze_path, layers.BRONZE_LAYER_SCHEMA)
 
     rebuilt = layers.read_layer(spark, bronze_path, layers.BRONZE_SCHEMA).where(_in_years(F.col("year"), years))
     master = station_master(spark, root)
@@ -142,6 +145,7 @@ def refresh_partitions(spark: SparkSession, root: str, bronze_path: str, silver_
         years = years.union(map(int, force_years), *(n.years for n in unfinished))
         unfinished = [_note(spark, bronze_path, listed_at, years, following, done=False)]
     plan = unfinished[-1]
-    rebuild(spark, root, {*plan.years}, bronze_path, silver_path, current)
+    fed = ledger.fed_years(ledger.read_ledger(spark, plan.ledger))
+    rebuild(spark, root, {*plan.years}, fed, bronze_path, silver_path, current)
     _note(spark, bronze_path, listed_at, {*plan.years}, plan.ledger, done=True)
     return sorted(plan.years, key=lambda y: (y is None, y or 0))

@@ -8,7 +8,7 @@ the same way with Spark's binary-file source, reading only file metadata.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The fifteen core report columns, in the order an archive file carries them.
@@ -23,13 +23,13 @@ YEAR_PATTERN = r"(19|20)[0-9]{2}"
 CSV_SUFFIX = ".csv"
 
 
-def path_year(path: F.Column) -> F.Column:
+def path_year(path: Column) -> Column:
     """First 19xx/20xx in the path, as text; NULL when there is none."""
     found = F.regexp_extract(path, YEAR_PATTERN, 0)
     return F.when(found != "", found)
 
 
-def path_station(path: F.Column) -> F.Column:
+def path_station(path: Column) -> Column:
     """The file name without its directory and without the .csv suffix."""
     name = F.regexp_extract(path, r"([^/]*)$", 1)
     return F.regexp_replace(name, r"\.csv$", "")
@@ -77,7 +77,6 @@ def inventory_folder(spark: SparkSession, root: str) -> DataFrame:
     Paths are made relative to ``root`` so the year comes from the archive
     layout, never from the root's own name.
     """
-    base = root.rstrip("/") + "/"
     files = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
@@ -85,7 +84,7 @@ def inventory_folder(spark: SparkSession, root: str) -> DataFrame:
         .load(root)
         .select("path", "length", "modificationTime")
     )
-    rel = F.regexp_replace(F.col("path"), r"^.*?" + _escape(base.split("://")[-1]), "")
+    rel = relative_path(F.col("path"), root)
     return files.select(
         rel.alias("path"),
         path_year(rel).alias("year"),
@@ -95,6 +94,12 @@ def inventory_folder(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def relative_path(uri: Column, root: str) -> Column:
+    """A file's path below the archive root."""
+    base = root.rstrip("/").split("://")[-1] + "/"
+    return F.regexp_replace(uri, r"^.*?" + _escape(base), "")
+
+
 def _escape(text: str) -> str:
     special = set(r"\.^$|?*+()[]{}")
     return "".join("\\" + ch if ch in special else ch for ch in text)

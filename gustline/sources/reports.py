@@ -2,20 +2,18 @@
 
 Archive files differ in their headers: ``CALL_SIGN`` may sit between core
 columns and optional families trail at the end.  Spark's CSV reader binds
-columns by position, so files are grouped by header and each group is read
-with its own all-text schema, then the groups are unioned by name.  Only
-file paths and headers reach the driver, never rows.
+columns by position, so all files are read in one scan by position, and a table
+that says where each file keeps the wanted columns is joined to the rows.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from gustline.sources.archive import CORE_COLUMNS, path_station, path_year
+from gustline.operators.joins import join_dimension
 
 # Raw text columns carried from every report row, in output order.
 RAW_TEXT_COLUMNS = (
@@ -26,6 +24,7 @@ RAW_TEXT_COLUMNS = (
 
 SCAN_COLUMNS = ("source_file", "line_no") + RAW_TEXT_COLUMNS
 
+
 def scan_columns(df: DataFrame) -> DataFrame:
     """Project the raw scan columns; a column the input lacks is NULL."""
     present = set(df.columns)
@@ -41,6 +40,15 @@ def restrict_to_files(reports: DataFrame, files: DataFrame) -> DataFrame:
     return reports.join(files.select(F.col("path").alias("source_file")), "source_file", "left_semi")
 
 
+def restrict_to_directories(reports: DataFrame, files: DataFrame) -> DataFrame:
+    """Keep report rows from the directories of ``files`` (one for each year of an archive), by path prefixes that a scan can use."""
+    folders = files.select(F.regexp_extract("path", "^.*/", 0).alias("folder")).distinct().collect()
+    inside = F.lit(False)
+    for row in folders:
+        inside = inside | F.col("source_file").startswith(row["folder"])
+    return reports.where(inside)
+
+
 def scan_observations(reports: DataFrame, inventory: DataFrame) -> DataFrame:
     """Report rows of the files in the current inventory, raw text unchanged, repeats kept."""
     return scan_columns(restrict_to_files(reports, inventory))
@@ -48,54 +56,41 @@ def scan_observations(reports: DataFrame, inventory: DataFrame) -> DataFrame:
 
 def pruned_files(inventory: DataFrame, years, stations: DataFrame | None) -> DataFrame:
     """Inventory rows in the chosen years (directory year) and, if given, the chosen stations."""
-    from gustline.operators.joins import join_dimension
-
     chosen = inventory.where(F.col("year").isin([str(y) for y in years]))
     if stations is not None:
         chosen = join_dimension(chosen, stations.select("station_id").distinct(), "station_id", "left_semi")
     return chosen
 
 
-# ---------------------------------------------------------------- CSV archives
-
-def header_schema(header: list[str]) -> T.StructType:
-    """All-text schema binding a file's header names, in file order."""
-    return T.StructType([T.StructField(name, T.StringType(), True) for name in header])
+def column_places(files: DataFrame) -> DataFrame:
+    """Where each file's ``header`` has every raw text column, from 0; null for a column that it lacks."""
+    names = F.transform("header", F.lower)
+    places = [F.array_position(names, c) for c in RAW_TEXT_COLUMNS]
+    return files.select("path", "uri", F.array(*[F.when(p > 0, (p - 1).cast("int")) for p in places]).alias("places"))
 
 
-def read_archive_csv(spark: SparkSession, files: list[tuple[str, list[str]]]) -> DataFrame:
-    """Read archive CSV files, binding each file's columns by its own header.
+def read_archive_csv(root: str, files: DataFrame, chosen: Callable[[Column], Column] | None = None, numbered: bool = False) -> DataFrame:
+    """Report rows of the CSV files below ``root``, each file's columns bound by its own header, in a single scan.
 
-    ``files`` pairs each file URI with its header.  Files sharing a header are
-    read in one scan, and the scans are unioned by name.  ``line_no`` is the
-    row's position within its file; see ``number_lines``.
+    ``files`` has the ``path`` below the root, the ``uri`` and the ``header`` of
+    every file to read.  ``chosen`` is the condition on a URI by which they were
+    chosen, if not all were: it reaches the scan, which then opens no other file.
+    With ``numbered``, ``line_no`` is a row's position within its file, which
+    takes a second pass; else it is null.
     """
-    groups: dict[tuple[str, ...], list[str]] = defaultdict(list)
-    for uri, header in files:
-        groups[tuple(header)].append(uri)
-    frames = []
-    for header, uris in groups.items():
-        df = (
-            spark.read.schema(header_schema(list(header)))
-            .option("header", "true")
-            .option("quote", '"')
-            .option("escape", '"')
-            .option("mode", "PERMISSIVE")
-            .csv(uris)
-        )
-        frames.append(number_lines(df.select(
-            *[F.col(f"`{c}`").alias(c.lower()) for c in header],
-            F.col("_metadata.file_path").alias("source_file"),
-            F.col("_metadata.file_block_start").alias("__block"),
-        )))
-    if not frames:
-        return spark.createDataFrame([], T.StructType(
-            [T.StructField("source_file", T.StringType()), T.StructField("line_no", T.LongType())]
-            + [T.StructField(c, T.StringType()) for c in RAW_TEXT_COLUMNS]))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return scan_columns(out)
+    width = files.agg(F.coalesce(F.max(F.size("header")), F.lit(0))).first()[0]
+    rows = (
+        files.sparkSession.read.schema(", ".join(f"c{i} string" for i in range(max(1, width))))
+        .option("header", "true").option("quote", '"').option("escape", '"').option("mode", "PERMISSIVE")
+        .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv").csv(root)
+    )
+    uri = F.col("_metadata.file_path")
+    scanned = rows.where(chosen(uri)) if chosen else rows
+    scanned = scanned.select(F.array(*rows.columns).alias("cells"), uri.alias("source_file"), F.col("_metadata.file_block_start").alias("__block"))
+    scanned = number_lines(scanned) if numbered else scanned.withColumn("line_no", F.lit(None).cast("long"))
+    bound = join_dimension(scanned, column_places(files).withColumnRenamed("uri", "source_file"), "source_file")
+    cells = [F.get("cells", F.get("places", F.lit(i))).alias(c) for i, c in enumerate(RAW_TEXT_COLUMNS)]
+    return bound.select(F.col("path").alias("source_file"), "line_no", *cells)
 
 
 def number_lines(rows: DataFrame) -> DataFrame:
@@ -107,9 +102,6 @@ def number_lines(rows: DataFrame) -> DataFrame:
     its split.  Only the small per-split counts are aggregated and joined
     back; no task ever holds a whole file.
     """
-    from gustline.operators.joins import join_dimension
-    from pyspark.sql import Window
-
     seq = rows.withColumn("__seq", F.monotonically_increasing_id())
     splits = seq.groupBy("source_file", "__block").agg(
         F.min("__seq").alias("__first"), F.count("*").alias("__n"))
@@ -120,14 +112,3 @@ def number_lines(rows: DataFrame) -> DataFrame:
     return numbered.withColumn(
         "line_no", (F.col("__offset") + F.col("__seq") - F.col("__first") + 1).cast("long")
     ).drop("__seq", "__first", "__offset", "__block")
-
-
-def missing_core_columns(header: list[str]) -> list[str]:
-    """Core columns a header lacks, in core order."""
-    return [c for c in CORE_COLUMNS if c not in header]
-
-
-__all__ = [
-    "RAW_TEXT_COLUMNS", "SCAN_COLUMNS", "scan_columns", "restrict_to_files", "scan_observations",
-    "pruned_files", "read_archive_csv", "header_schema", "missing_core_columns", "path_year", "path_station",
-]

@@ -43,13 +43,3 @@ def work_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, uniquely named folder for one run of a job."""
     return f"{work_root(spark).rstrip('/')}/{job}/{uuid.uuid4().hex}"
-
-
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set under the work root when unset."""
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    path = f"{work_root(spark).rstrip('/')}/checkpoints"
-    spark.sparkContext.setCheckpointDir(path)
-    return path

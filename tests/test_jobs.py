@@ -17,7 +17,7 @@ from gustline.plans.refresh import refresh_partitions
 from gustline.sources import archive as arc
 from gustline.sources import layers as layer_io
 from gustline.sources import tables
-from gustline.sources.reports import RAW_TEXT_COLUMNS, read_archive_csv
+from gustline.sources.reports import RAW_TEXT_COLUMNS
 from tests.conftest import table_root
 
 
@@ -132,13 +132,13 @@ def test_layers_are_partitioned_by_year(spark):
         assert dirs and all(d.startswith("year=") for d in dirs)
 
 
-def test_scan_pruned_reads_only_chosen_files(spark):
+def test_scan_pruned_skips_other_years_by_their_paths(spark):
     root = table_root("sf0.01")
     got = archive.scan_pruned(spark, root)
     plan = got._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters" in plan and "source_file" in plan
+    assert "StringStartsWith(source_file,archive/2019/)" in plan
     files = {r[0] for r in got.select("source_file").distinct().collect()}
-    assert all("/2019/" in f for f in files)
+    assert files and all("/2019/" in f for f in files)
 
 
 def write_csv_archive(spark, root):
@@ -147,7 +147,6 @@ def write_csv_archive(spark, root):
     headers = {r["path"]: list(r["header"]) for r in arc.csv_files(listing).select("path", "header").distinct().collect()}
     rows = tables.observations(spark, root).orderBy("source_file", "line_no").collect()
     base = tempfile.mkdtemp(prefix="archive-")
-    files = []
     by_file = {}
     for r in rows:
         by_file.setdefault(r["source_file"], []).append(r)
@@ -160,25 +159,47 @@ def write_csv_archive(spark, root):
             for r in by_file.get(path, []):
                 d = r.asDict()
                 w.writerow([d.get(h.lower()) or "" for h in header])
-        files.append(("file://" + full, header))
-    return base, files, headers, rows
+    return base, headers, rows
+
+
+def _archive_rows(rows, headers):
+    """What a CSV archive can give back of report rows: columns that a file lacks and empty ones are null."""
+    return sorted((r["source_file"], *((r[c] or "") if c.upper() in headers[r["source_file"]] else "" for c in RAW_TEXT_COLUMNS))
+                  for r in rows if r["source_file"] in headers)
+
+
+def _files_opened(df):
+    """Run a query without adaptive planning and return how many CSV files its scans opened, and its rows."""
+    spark = df.sparkSession
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        again = df.select("*")
+        rows = again.collect()
+        leaves = again._jdf.queryExecution().executedPlan().collectLeaves()
+        scans = [leaves.apply(i) for i in range(leaves.size())]
+        return [s.metrics().apply("numFiles").value() for s in scans if "csv" in s.toString()], rows
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
 
 
 def test_csv_archive_round_trip(spark):
-    """Reports written as CSV files with differing headers read back column for column."""
-    root = table_root("sf0.001")
-    base, files, headers, rows = write_csv_archive(spark, root)
-    back = read_archive_csv(spark, files)
-    got = sorted(
-        (r["source_file"].split(base + "/")[-1],) + tuple(r[c] or "" for c in RAW_TEXT_COLUMNS)
-        for r in back.collect())
-    want = sorted(
-        (r["source_file"],) + tuple(
-            (r[c] or "") if c.upper() in headers[r["source_file"]] else "" for c in RAW_TEXT_COLUMNS)
-        for r in rows if r["source_file"] in headers)
-    assert got == want
-    positions = back.groupBy("source_file").agg(F.min("line_no"), F.max("line_no"), F.count("*")).collect()
-    assert all(r[1] == 1 and r[2] == r[3] for r in positions)
+    """Reports written as CSV files with differing headers read back column for column, each file opened once."""
+    base, headers, rows = write_csv_archive(spark, table_root("sf0.001"))
+    opened, back = _files_opened(archive.reports_from_folder(spark, base))
+    assert opened == [len(headers)]
+    assert sorted((r["source_file"], *(r[c] or "" for c in RAW_TEXT_COLUMNS)) for r in back) == _archive_rows(rows, headers)
+    numbered = archive.reports_from_folder(spark, base, numbered=True)
+    assert all(r[1] == 1 and r[2] == r[3] for r in numbered.groupBy("source_file").agg(F.min("line_no"), F.max("line_no"), F.count("*")).collect())
+
+
+def test_only_files_of_the_chosen_years_and_stations_are_opened(spark):
+    base, headers, rows = write_csv_archive(spark, table_root("sf0.001"))
+    ids = sorted({p.split("/")[-1][:-4] for p in headers})[::3]
+    stations = spark.createDataFrame([(i,) for i in ids], "station_id string")
+    wanted = {p: h for p, h in headers.items() if "/2019/" in p and p.split("/")[-1][:-4] in ids}
+    opened, back = _files_opened(archive.reports_from_folder(spark, base, years=[2019], stations=stations))
+    assert opened == [len(wanted)] and 0 < len(wanted) < len(headers)
+    assert sorted((r["source_file"], *(r[c] or "" for c in RAW_TEXT_COLUMNS)) for r in back) == _archive_rows(rows, wanted)
 
 
 def test_live_archive_inventory_and_headers(spark):
@@ -239,7 +260,7 @@ def test_line_numbers_span_splits_of_a_large_file(spark):
     previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
     try:
         spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
-        back = read_archive_csv(spark, [("file://" + path, header)])
+        back = archive.reports_from_folder(spark, base, numbered=True)
         rows = back.select("line_no", "name").collect()
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
@@ -249,7 +270,7 @@ def test_line_numbers_span_splits_of_a_large_file(spark):
 
 def test_bronze_from_a_csv_folder_matches_the_table_path(spark):
     root = table_root("sf0.001")
-    base, _, _, _ = write_csv_archive(spark, root)
+    base, _, _ = write_csv_archive(spark, root)
     from_folder = archive.bronze_from_folder(spark, base, tempfile.mkdtemp(prefix="bronze-csv-") + "/b")
     from_table = layers.bronze_rows(spark, root)
     cols = ["station_id", "obs_ts", "year", "wind_direction_deg", "wind_speed_ms", "temperature_c",
