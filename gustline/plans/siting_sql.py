@@ -39,7 +39,27 @@ SELECT rule, state, CAST(sum(n) AS BIGINT) AS n_obs, count(*) AS n_hours, avg(sp
 FROM h GROUP BY rule, state
 """
 
+NEIGHBOUR_CHECK_SQL = f"""
+WITH h AS MATERIALIZED (SELECT station_id, hour_ts, wind_speed_ms FROM ({STATION_HOURLY_SQL}) s),
+m AS MATERIALIZED (SELECT station_id, radians(latitude) AS lat, radians(longitude) AS lon FROM ({STATION_MASTER_SQL}) m
+  WHERE station_id IN (SELECT station_id FROM h)),
+d AS (
+  SELECT a.station_id, b.station_id AS neighbour_id,
+    2 * 6371 * asin(sqrt(least(1, sin((b.lat - a.lat) / 2) ** 2 + cos(a.lat) * cos(b.lat) * sin((b.lon - a.lon) / 2) ** 2))) AS km
+  FROM m a JOIN m b ON a.station_id <> b.station_id),
+p AS (
+  SELECT station_id, neighbour_id FROM d WHERE km <= 300
+  QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY km, neighbour_id) <= 5),
+x AS (
+  SELECT h.station_id, h.hour_ts, any_value(h.wind_speed_ms) - avg(n.wind_speed_ms) AS diff
+  FROM h JOIN p USING (station_id) JOIN h n ON n.station_id = p.neighbour_id AND n.hour_ts = h.hour_ts GROUP BY 1, 2)
+SELECT s.station_id, (SELECT count(*) FROM p WHERE p.station_id = s.station_id) AS n_neighbours, count(x.diff) AS n_shared_hours,
+  avg(x.diff) AS mean_difference_ms, sqrt(avg(x.diff ** 2)) AS rms_difference_ms
+FROM (SELECT DISTINCT station_id FROM h) s LEFT JOIN x USING (station_id) GROUP BY s.station_id
+"""
+
 SITING_SQL = {
+    "neighbour_check": NEIGHBOUR_CHECK_SQL,
     "wind_rose": WIND_ROSE_SQL,
     "wind_atlas": WIND_ATLAS_SQL,
     "quality_rule_study": QUALITY_RULE_STUDY_SQL,

@@ -32,7 +32,7 @@ JOBS = {
     **{name: getattr(reports, name) for name in (
         "late_arrival_report", "repeated_rows_report", "unmatched_stations_report")},
     "update_gold_increment": increment.update_gold_increment,
-    **{name: getattr(siting, name) for name in ("wind_rose", "wind_atlas", "quality_rule_study")},
+    **{name: getattr(siting, name) for name in ("wind_rose", "wind_atlas", "quality_rule_study", "neighbour_check")},
 }
 
 SCALES = ("sf0.01", "odd")
