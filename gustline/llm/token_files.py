@@ -62,7 +62,8 @@ class TextEncoder:
         text = word.decode()
         if not (word.isalpha() and word.islower()):
             parts = LETTERS_FIRST.fullmatch(text)
-            if parts and parts[2]:
+            # The tokenizer takes some letters apart; a mark that this leaves at the end belongs to what follows.
+            if parts and parts[2] and is_normalized("NFC", parts[1]):
                 return self.memory[parts[1].encode()] + self.memory[parts[2].encode()]
             if not parts or not text.isalpha() or text != text.lower() or not is_normalized("NFC", text):
                 return self._encode(text)
@@ -156,12 +157,13 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
             ends = np.cumsum(row["lengths"])
             starts = ends - row["lengths"]
             yield pa.RecordBatch.from_arrays([
-                pa.array([row["part"]] * len(ends), pa.int32()), pa.array(row["doc_ids"], pa.int64()), pa.array(starts + row["before"]),
-                pa.array([ids[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary())], names=["part", "id", "offset", "token_ids"])
+                pa.array(row["doc_ids"], pa.int64()), pa.array(starts + row["base"] + row["before"]),
+                pa.array([ids[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary())], names=["id", "start", "token_ids"])
 
     files = spark.read.schema(BLOCK_SCHEMA).parquet(path)
     earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)  # one row for each file
     bases = files.groupBy(F.col("part").alias("file")).agg(F.sum("n_ids").alias("n")).select(
         "file", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("base"))
-    found = files.drop("n_ids").mapInArrow(documents, "part int, id long, offset long, token_ids binary")
-    return found.join(bases, F.col("part") == F.col("file")).select("id", (F.col("base") + F.col("offset")).alias("start"), "token_ids")
+    # One number for each file; the blocks get it while they are still compressed.
+    blocks = files.drop("n_ids").join(F.broadcast(bases), F.col("part") == F.col("file"))
+    return blocks.mapInArrow(documents, "id long, start long, token_ids binary")

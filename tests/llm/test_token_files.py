@@ -63,6 +63,8 @@ def test_words_give_what_they_give_in_whole_texts():
     rng = random.Random(5)
     # Capitals that have no composed form with a mark, though their small letters have one.
     marked = ["H\u0331", "J\u030c", "T\u0308", "W\u030a", "Y\u030a", "T\u0344"]
+    # Letters that the tokenizer takes apart: Devanagari, Hebrew, and one of two marks.
+    marked += ["\u095d", "\u095c", "\ufb2a", "\u0344", "\u0958,", "\ufb1d."]
     letters = [*"abcdetrsv ABZ'é́ß .,1<|>_-[]{}@\x00\x1c\x85\n"]
     texts = ["".join(rng.choice(letters) for _ in range(rng.randint(1, 30))) for _ in range(3000)]
     texts += ["".join(rng.choice(letters + marked) for _ in range(rng.randint(1, 30))) for _ in range(3000)]
