@@ -20,6 +20,8 @@ KEYS = ("text_key", "id_key", "row_key")
 # Bits of a key that one round of counting tells apart.
 ROUND_BITS = 10
 LEAST = -(2**63)
+# Groups up to this part of a shard's share are never cut.
+WHOLE_GROUP = 0.02
 # Parts of a shard that are numbered side by side.
 SLOT_PARTS = 64
 
@@ -32,7 +34,7 @@ def document_bytes(text: Column, row_bytes: int = 16) -> Column:
 def shard_documents(docs: DataFrame, shards: int, text_col: str = "text", id_col: str = "doc_id",
                     row_bytes: int = 16, tolerance: float = 0.001) -> DataFrame:
     """Add ``size``, ``shard`` and ``slot`` to whole documents; see ``assign_shards``."""
-    sized = docs.select(document_bytes(F.col(text_col), row_bytes).alias("size"), F.xxhash64(text_col).alias("group"),
+    sized = docs.select(document_bytes(F.col(text_col), row_bytes).alias("size"), F.xxhash64(F.coalesce(text_col, F.lit(""))).alias("group"),
                         F.col(id_col).alias("id"), whole_row(docs))
     return unfold(assign_shards(sized, shards, "size", "group", "id", tolerance), "size", "shard", "slot")
 
@@ -43,8 +45,9 @@ def assign_shards(rows: DataFrame, shards: int, size_col: str, group_col: str, i
 
     Shards 0 to ``shards`` - 1 hold near equal sums of ``size_col``: each
     boundary lies within ``tolerance`` of a shard's share from its ideal place,
-    or at the nearest row.  Rows with equal ``group_col`` share a shard unless a
-    boundary has to fall between them.  ``slot`` numbers a shard's rows from 0
+    or at the nearest row.  Rows with equal ``group_col`` share a shard unless
+    they are more than ``WHOLE_GROUP`` of its share; a smaller group at a boundary
+    goes whole to the side that its middle is on.  ``slot`` numbers a shard's rows from 0
     without gaps, in pseudorandom order.  An empty table stays empty.
     """
     keyed = staged(rows.select(
@@ -92,7 +95,8 @@ def find_boundaries(keyed: DataFrame, shards: int, tolerance: float) -> list[tup
                 if after >= goal:
                     break
                 before = after
-            if min(goal - before, after - goal) <= near or rows == 1:
+            whole_group = not region.keys and key_range[0] == key_range[1] and size <= WHOLE_GROUP * total / shards
+            if min(goal - before, after - goal) <= near or rows == 1 or whole_group:
                 found[j] = bin_region.start() if goal - before <= after - goal else _behind(bin_region)
                 del open_at[j]
             elif key_range[0] == key_range[1] and len(region.keys) + 1 < len(KEYS):

@@ -37,3 +37,11 @@ def test_rows_that_are_equal_in_everything_are_still_divided(spark):
     rows = spark.range(100).select(F.lit(1).alias("doc_id"), F.lit(10).alias("size"), F.lit(1).alias("group"))
     counts = assign_shards(rows, 4, "size", "group", "doc_id").groupBy("shard").count().collect()
     assert sorted(r["count"] for r in counts) == [25, 25, 25, 25]
+
+
+def test_small_groups_are_never_cut(spark):
+    rows = spark.range(6000).select(F.col("id").alias("doc_id"), F.lit(100).alias("size"), (F.col("id") % 1500).alias("group"))
+    found = assign_shards(rows, 12, "size", "group", "doc_id")
+    assert found.groupBy("group").agg(F.count_distinct("shard").alias("n")).where("n > 1").count() == 0
+    counts = [r["count"] for r in found.groupBy("shard").count().collect()]
+    assert len(counts) == 12 and max(counts) - min(counts) <= 4
