@@ -17,34 +17,41 @@ from gustline.llm.language import identify_languages, train_language_model
 from gustline.llm.mixing import mixed_documents
 from gustline.llm.pieces import encode_pieces
 from gustline.llm.simhash import one_per_group
-from gustline.llm.staging import staged
+from gustline.llm.staging import staged, unfold, whole_row
 from gustline.sources.tables import read_table
 from gustline.sources.workspace import new_run_dir
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents whose language the model rejects; it learns from those that have a label."""
-    found = identify_languages(docs, train_language_model(docs))
-    return found.where("lang_known").select(*docs.columns)
+    """Drop documents whose language the model rejects; it learns from those that have a label.
+
+    Null texts and texts without a letter have no language and go.
+    """
+    found = identify_languages(docs.select(whole_row(docs), "text"), train_language_model(docs))
+    return unfold(found.where("lang_known").select("row"))
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each text, the one with the largest id."""
-    return DigestIndex(spark, new_run_dir(spark, "digest_index")).new_rows(docs)
+    """Keep one document of each text, the one with the largest id; null and empty texts are one text."""
+    with DigestIndex(spark, new_run_dir(spark, "digest_index")) as index:
+        return index.new_rows(docs)
 
 
 def distinct_contents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each group of near duplicates: SimHash of three words, three bits apart at most."""
+    """Keep one document of each group of near duplicates: SimHash of three words, three bits apart at most.
+
+    Null texts and texts without a word are near duplicates of each other.
+    """
     return one_per_group(docs, shingle_words=3, distance=3)
 
 
 def weighted_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Mix the sources to their weights; texts become what the mix takes of them."""
+    """Mix the sources to their weights; texts become what the mix takes of them, and those without a word go."""
     return mixed_documents(docs, MIX_WEIGHTS, length_col="n_chars")
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Add each text's SentencePiece ids."""
+    """Add each text's SentencePiece ids; a null or empty text has none."""
     return encode_pieces(docs, piece_model())
 
 

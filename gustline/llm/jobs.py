@@ -33,8 +33,9 @@ PAGE_RULES = (
 
 def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """For every document, which of the rows with its text stays: the one with the largest id."""
-    index = DigestIndex(spark, new_run_dir(spark, "digest_index"))
-    return index.add(read_table(spark, root, "documents")).select(
+    with DigestIndex(spark, new_run_dir(spark, "digest_index")) as index:
+        found = index.add(read_table(spark, root, "documents"))
+    return found.select(
         F.col("id").alias("doc_id"), "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
 
 
@@ -56,7 +57,7 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
     text = F.col("text")
     docs = read_table(spark, root, "documents").select(
         "doc_id", sharding.document_bytes(text).alias("size"), F.crc32(F.coalesce(text, F.lit("")).cast("binary")).alias("text_crc32"),
-        F.xxhash64(text).alias("text_hash"))
+        F.xxhash64(F.coalesce(text, F.lit(""))).alias("text_hash"))
     return sharding.assign_shards(docs, SHARDS, "size", "text_hash", "doc_id").select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 

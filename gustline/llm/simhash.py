@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gustline.llm.components import connected_components
-from gustline.llm.staging import staged, unfold, whole_row
+from gustline.llm.staging import rows_with_keys, staged
 
 BITS = 64
 # Variants that are compared in one group, and fingerprints that a task expands at a time.
@@ -156,10 +156,11 @@ def one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """The whole rows of ``docs`` that stay when each group of near duplicates keeps one.
 
     The row with the group's smallest id stays; of several such rows, one.
+    ``docs`` is read twice and must give the same rows both times.
     """
-    rows = staged(with_fingerprints(
-        docs.select(F.monotonically_increasing_id().alias("position"), F.col(id_col).cast("long").alias("id"),
-                    F.col(text_col).alias("text"), whole_row(docs)), "text", shingle_words).drop("text"), "fingerprinted_rows")
-    groups = _components(rows.select("position", "id", "fingerprint"), distance)
-    stays = groups.groupBy("component").agg(F.min_by("position", F.coalesce("id", F.lit(2**63 - 1))).alias("position"))
-    return unfold(rows.join(stays.select("position"), "position", "left_semi"))
+    # A missing id comes last.
+    keys = {"id_key": F.coalesce(F.col(id_col).cast("long"), F.lit(2**63 - 1)), "text_key": F.xxhash64(text_col)}
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), *[key.alias(name) for name, key in keys.items()])
+    hashed = staged(with_fingerprints(rows, "text", shingle_words).drop("text"), "fingerprints")
+    stays = _components(hashed, distance).groupBy("component").agg(F.min(F.struct(*keys)).alias("key"))
+    return rows_with_keys(docs, keys, stays.select("key.*"))

@@ -33,6 +33,17 @@ def unfold(df: DataFrame, *added: str) -> DataFrame:
     return df.select(*[F.col("row").getField(c).alias(c) for c in kept], *added)
 
 
+def rows_with_keys(df: DataFrame, keys: dict[str, Column], chosen: DataFrame) -> DataFrame:
+    """One whole row of ``df`` for each row of ``chosen``, which holds distinct values of ``keys`` under their names.
+
+    Only keys have to be stored to choose rows, not a second copy of the rows:
+    ``df`` is read again, and must then give the same rows.  Null keys match nothing.
+    """
+    found = df.select(whole_row(df), *[key.alias(name) for name, key in keys.items()]).join(chosen, list(keys), "left_semi")
+    copy = F.row_number().over(Window.partitionBy(*keys).orderBy(*keys))
+    return unfold(found.withColumn("copy", copy).where("copy = 1").select("row"))
+
+
 def running_total(rows: DataFrame, keys: list[str], bucket: str, order: list[Column], value: str, name: str) -> DataFrame:
     """Add ``name``: the sum of ``value`` over all earlier rows of the same ``keys``.
 

@@ -34,3 +34,16 @@ def test_clashing_columns_and_an_empty_table(spark, tmp_path):
     index = DigestIndex(spark, str(tmp_path / "index"), 4)
     assert index.new_rows(docs.limit(0)).count() == 0
     assert [tuple(r) for r in index.new_rows(docs).collect()] == [(2, "a", 8, "y")]
+
+
+def test_a_batch_that_stopped_after_its_digests_were_stored_keeps_the_same_rows(spark, tmp_path):
+    docs = odd_table(spark)
+    with DigestIndex(spark, str(tmp_path / "index"), 4) as index:
+        index.add(docs.where("doc_id < 9"), batch="monday")
+        first = sorted(map(str, index.new_rows(docs, batch="tuesday").collect()))
+        size = index.table().count()
+        assert first and sorted(map(str, index.new_rows(docs, batch="tuesday").collect())) == first
+        assert index.table().count() == size
+        assert index.new_rows(docs, batch="wednesday").count() == 0
+        name = index.name
+    assert not spark.catalog.tableExists(name)
