@@ -42,8 +42,8 @@ def _month(day: Column) -> Column:
 
 
 def _write(rows: DataFrame, path: str, *partitions: str) -> None:
-    """Overwrite the partitions that ``rows`` has."""
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(path)
+    """Overwrite the partitions that ``rows`` has, each with a few well-sized files."""
+    rows.hint("rebalance", *partitions).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(path)
 
 
 def add_batch(usable: DataFrame, gold_root: str, batch: str) -> DataFrame:
