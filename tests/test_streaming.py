@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from gustline.sources import layers
-from gustline.streaming.hourly import current_hours, start_station_hourly
+from gustline.streaming.hourly import add_to_hours, classify, current_hours, partial_hours, start_station_hourly
 from gustline.streaming.ingest import start_bronze_ingest
 from gustline.streaming.sources import report_stream
 
@@ -53,7 +53,7 @@ def test_bronze_stream_restarts_without_loss_or_duplicates(spark, tmp_path):
 
 
 def test_hourly_stream_keeps_late_rows_out_of_their_hour(spark, tmp_path):
-    paths = {k: str(tmp_path / k) for k in ("landing", "changelog", "late", "ckpt")}
+    paths = {k: str(tmp_path / k) for k in ("landing", "hours", "late", "ckpt")}
     schema = spark.createDataFrame([], SCHEMA).schema
     master = spark.createDataFrame(
         [("S1", "SITE", "TX", 31.0, -100.0, 10.0)],
@@ -61,12 +61,46 @@ def test_hourly_stream_keeps_late_rows_out_of_their_hour(spark, tmp_path):
     for rows in BATCHES:
         land(spark, paths["landing"], rows)
         for q in start_station_hourly(report_stream(spark, paths["landing"], schema), master,
-                                      paths["changelog"], paths["late"], paths["ckpt"]):
+                                      paths["hours"], paths["late"], paths["ckpt"]):
             q.awaitTermination()
-    hours = {r["hour_ts"]: r for r in current_hours(spark, paths["changelog"]).collect()}
+    hours = {r["hour_ts"]: r for r in current_hours(spark, paths["hours"]).collect()}
     first = hours[dt.datetime(2019, 6, 1, 10)]
     assert first["n_obs"] == 2 and first["wind_speed_ms"] == 6.0 and first["max_wind_speed_ms"] == 7.0
     assert first["wind_direction_deg"] is None  # 90 and 270 degrees cancel
     assert hours[dt.datetime(2019, 6, 9, 12)]["wind_speed_ms"] == 3.0
     late = spark.read.parquet(paths["late"]).collect()
     assert len(late) == 1 and late[0]["wind_speed_ms"] == 50.0
+
+
+def test_open_hours_stay_bounded_and_no_on_time_report_is_lost(spark, tmp_path):
+    hours = str(tmp_path / "hours")
+    start = dt.datetime(2019, 6, 1, 12)
+    master = spark.createDataFrame([("S1", "TX")], "station_id string, state string")
+
+    def batch(number, *times):
+        """Made-up reports of the given times that arrive on day ``number`` of the stream."""
+        arrived = (start + dt.timedelta(days=number, hours=1)).replace(tzinfo=UTC)
+        rows = [report(1, f"{t:%Y-%m-%dT%H:%M:%S}", "090,1,N,0050,1", arrived) for t in times]
+        timed = classify(spark.createDataFrame(rows, SCHEMA))
+        add_to_hours(partial_hours(timed.where("NOT late").drop("late"), master), hours, number)
+
+    def open_hours(number):
+        return spark.read.parquet(f"{hours}/open_{number % 2}").count()
+
+    future = start + dt.timedelta(days=400)
+    batch(0, start, future)
+    sizes = []
+    for day in range(1, 14):
+        batch(day, start + dt.timedelta(days=day))
+        sizes.append(open_hours(day))
+    assert max(sizes) <= 11 and sizes[-1] == sizes[-2] == sizes[-3]
+    batch(13, start + dt.timedelta(days=13))  # the same batch once more, as after a stop
+    assert open_hours(13) == sizes[-1]
+    found = {r["hour_ts"]: r["n_obs"] for r in current_hours(spark, hours).collect()}
+    assert found == {**{start + dt.timedelta(days=d): 1 for d in range(14)}, future: 1}
+    # A file that lands late brings a report that was on time when it arrived.
+    straggler = (start + dt.timedelta(hours=2)).replace(tzinfo=UTC)
+    rows = spark.createDataFrame([report(2, f"{start:%Y-%m-%dT%H:%M:%S}", "090,1,N,0070,1", straggler)], SCHEMA)
+    add_to_hours(partial_hours(classify(rows).drop("late"), master), hours, 14)
+    first = current_hours(spark, hours).where(F.col("hour_ts") == F.lit(start)).first()
+    assert (first["n_obs"], first["wind_speed_ms"]) == (2, 6.0)
