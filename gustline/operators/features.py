@@ -13,6 +13,8 @@ one step share one exchange and one sort.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -141,19 +143,22 @@ def feature_rows(hourly: DataFrame, stations: DataFrame) -> DataFrame:
     return join_dimension(feats, loc, "station_id", "inner")
 
 
-def model_table(hourly: DataFrame, stations: DataFrame, horizons=HORIZONS) -> DataFrame:
-    """Features plus targets per (station, hour, horizon); rows missing any feature or target dropped."""
+def model_table(hourly: DataFrame, stations: DataFrame, horizons=HORIZONS, more: Sequence[str] = ()) -> DataFrame:
+    """Features plus targets per (station, hour, horizon); rows missing any feature or target dropped.
+
+    ``more`` names measurements of ``hourly``, such as ``temperature_c``, to take as further features.
+    """
     rows = with_halo(hourly, max(max(LAGS), ROLLING_HOURS - 1), max(horizons))
     windowed = own_rows(rows.select(
         "station_id", "hour_ts", "hour_index", "wind_speed_ms",
-        *lag_columns(), *rolling_columns(), *calendar_columns(),
+        *more, *lag_columns(), *rolling_columns(), *calendar_columns(),
         _target_structs(horizons).alias("__t"), "__own", "__bucket",
     ))
     feats = windowed.select(*[c for c in windowed.columns if c != "__t"], F.inline("__t"))
     loc = stations.select("station_id", "latitude", "longitude", "elevation_m")
     table = join_dimension(feats, loc, "station_id", "inner")
-    return table.dropna(subset=list(FEATURES) + ["target_wind_speed_ms"]).select(
-        "station_id", "hour_ts", "horizon_h", "target_ts", *FEATURES, "target_wind_speed_ms")
+    return table.dropna(subset=[*FEATURES, *more, "target_wind_speed_ms"]).select(
+        "station_id", "hour_ts", "horizon_h", "target_ts", *FEATURES, *more, "target_wind_speed_ms")
 
 
 def scorable_rows(hourly: DataFrame, stations: DataFrame) -> DataFrame:

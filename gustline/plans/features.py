@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gustline.operators import features as ft
@@ -32,17 +34,17 @@ def horizon_targets(spark: SparkSession, root: str) -> DataFrame:
     return ft.horizon_targets(hourly_with_index(spark, root))
 
 
-def model_rows(spark: SparkSession, root: str, hourly: DataFrame | None = None) -> DataFrame:
+def model_rows(spark: SparkSession, root: str, hourly: DataFrame | None = None, more: Sequence[str] = ()) -> DataFrame:
     """The model table, computed (not persisted), from the given or freshly computed station hours."""
     hourly = hourly if hourly is not None else hourly_with_index(spark, root)
-    return ft.model_table(hourly, station_master(spark, root))
+    return ft.model_table(hourly, station_master(spark, root), more=more)
 
 
 def build_model_table(spark: SparkSession, root: str, path: str | None = None,
-                      hourly: DataFrame | None = None) -> DataFrame:
-    """Write the model table as Parquet and return it read back."""
+                      hourly: DataFrame | None = None, more: Sequence[str] = ()) -> DataFrame:
+    """Write the model table, with ``more`` measurements as features, as Parquet and return it read back."""
     out = path or new_run_dir(spark, "model_table")
-    model_rows(spark, root, hourly).write.mode("overwrite").parquet(out)
+    model_rows(spark, root, hourly, more).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 

@@ -1,4 +1,4 @@
-"""Siting jobs: wind roses, the wind map, and the study of flag rules."""
+"""Siting jobs: site assessments, wind roses, the wind map, and the study of flag rules."""
 
 from __future__ import annotations
 
@@ -23,6 +23,11 @@ def wind_atlas(spark: SparkSession, root: str, region: Sequence[Column] | None =
     return siting.wind_atlas(gold.wind_potential(hourly_with_index(spark, root)), station_master(spark, root), region)
 
 
+def wind_site_assessment(spark: SparkSession, root: str) -> DataFrame:
+    """Every station as a wind-farm site: typical annual wind and power, speed distribution and rank."""
+    return siting.site_assessment(gold.wind_potential(persisted_hourly(spark, root)))
+
+
 def quality_rule_study(spark: SparkSession, root: str) -> DataFrame:
     """How the choice of accepted wind-speed flags changes the usable data and the power derived from it."""
     return siting.quality_rule_study(bronze_rows(spark, root), station_master(spark, root))

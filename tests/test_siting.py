@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -37,3 +38,26 @@ def test_quality_rule_study_takes_other_flags(spark):
     assert found == {"strict": (1, 1, 2.0), "valid": (2, 1, 3.0), "any": (3, 1, 4.0)}
     only = siting.quality_rule_study(bronze, master, {"four": ["4"], "none": ["8"]}).collect()
     assert [(r.rule, r.n_obs, r.mean_power_density_wm2) for r in only] == [("four", 1, pytest.approx(0.5 * 1.225 * 64))]
+
+
+def test_weibull_fit_is_the_likeliest_one():
+    speeds, counts = np.array([0.5, 2.0, 3.5, 9.0]), np.array([3.0, 10.0, 6.0, 1.0])
+    k, c = siting.weibull(speeds, counts)
+    powers = counts * speeds ** k
+    assert (powers * np.log(speeds)).sum() / powers.sum() - 1 / k == pytest.approx(np.average(np.log(speeds), weights=counts), abs=1e-10)
+    assert c == pytest.approx((powers.sum() / counts.sum()) ** (1 / k))
+    assert siting.weibull(np.array([4.0, 4.0000005]), np.ones(2)) is None
+    assert siting.weibull(np.array([4.0, 4.00001]), np.ones(2))[0] > 1e5
+
+
+def test_site_assessment_ranks_stations_with_all_twelve_months(spark):
+    def hours(station, months, speed):
+        return [(station, "TX", dt.datetime(2019, m, 1, h), speed + h, (speed + h) ** 3) for m in months for h in range(1 + m % 2)]
+    rows = hours("B", range(1, 13), 1.0) + hours("A", range(1, 13), 1.0) + hours("C", range(1, 13), 5.0) + hours("D", (1, 2), 9.0) + [
+        ("E", "TX", dt.datetime(2019, 1, 1), 0.0, 0.0)]
+    table = spark.createDataFrame(rows, "station_id string, state string, hour_ts timestamp_ntz, wind_speed_ms double, power_density_wm2 double")
+    found = {r.station_id: r for r in siting.site_assessment(table).collect()}
+    assert {s: r.site_rank for s, r in found.items()} == {"C": 1, "A": 2, "B": 3, "D": None, "E": None}
+    assert (found["A"].n_hours, found["A"].n_months, found["A"].annual_wind_speed_ms) == (18, 12, pytest.approx(1.25))
+    assert found["D"].annual_power_density_wm2 is None and found["D"].weibull_shape > 1
+    assert found["E"].weibull_shape is None
