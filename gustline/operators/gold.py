@@ -9,11 +9,14 @@ smaller hourly table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gustline.functions.timecols import hour_from_index, hour_index, hours_in_year
 from gustline.functions.wind import AIR_DENSITY, power_density, vector_mean_direction
+from gustline.operators.joins import join_dimension
 
 STATION_HOURLY_COLUMNS = (
     "station_id", "hour_ts", "state", "n_obs", "wind_speed_ms", "max_wind_speed_ms",
@@ -108,9 +111,15 @@ def station_daily(hourly_potential: DataFrame) -> DataFrame:
     )
 
 
-def region_daily(daily: DataFrame) -> DataFrame:
-    """Per state and day: station-days, hours, mean of daily means, max of daily max, mean power."""
-    return daily.groupBy("state", "day").agg(
+def in_regions(daily: DataFrame, master: DataFrame, region: Sequence[Column]) -> DataFrame:
+    """Station days with the named columns ``region`` over the station master, such as ``[F.floor("latitude").alias("band")]``."""
+    places = master.select("station_id", *region)
+    return join_dimension(daily.drop(*places.columns[1:]), places, "station_id")
+
+
+def region_daily(daily: DataFrame, region: Sequence[str] = ("state",)) -> DataFrame:
+    """Per region and day: station-days, hours, mean of daily means, max of daily max, mean power."""
+    return daily.groupBy(*region, "day").agg(
         F.count("*").alias("n_stations"),
         F.sum("n_hours").cast("long").alias("n_hours"),
         F.avg("mean_wind_speed_ms").alias("mean_wind_speed_ms"),
@@ -119,11 +128,11 @@ def region_daily(daily: DataFrame) -> DataFrame:
     )
 
 
-def region_monthly(daily: DataFrame) -> DataFrame:
-    """Per state and calendar month: distinct stations and days, station-days, hours and wind means."""
+def region_monthly(daily: DataFrame, region: Sequence[str] = ("state",)) -> DataFrame:
+    """Per region and calendar month: distinct stations and days, station-days, hours and wind means."""
     return (
         daily.withColumn("month", F.trunc("day", "month"))
-        .groupBy("state", "month")
+        .groupBy(*region, "month")
         .agg(
             F.count_distinct("station_id").alias("n_stations"),
             F.count_distinct("day").alias("n_days"),

@@ -220,6 +220,19 @@ COLUMN_SPARSITY_SQL = " UNION ALL ".join(
     for c in SPARSITY_COLUMNS
 )
 
+RECONCILE_LAYERS_SQL = f"""
+WITH r AS (
+  SELECT source_file AS path, CASE
+    WHEN obs_ts IS NULL THEN 'bad time' WHEN m.station_id IS NULL THEN 'out of scope'
+    WHEN wind_speed_qc IN ('1', '5') AND wind_speed_ms BETWEEN 0 AND 90 THEN 'used' ELSE 'no wind' END AS outcome
+  FROM (SELECT source_file, station, {OBS_TS} AS obs_ts, {WIND_COLUMNS} FROM observations) o
+  LEFT JOIN ({STATION_MASTER_SQL}) m ON m.station_id = o.station)
+SELECT year, count(outcome) AS n_rows, count(*) FILTER (WHERE outcome = 'bad time') AS n_bad_time,
+  count(*) FILTER (WHERE outcome = 'out of scope') AS n_out_of_scope, count(*) FILTER (WHERE outcome = 'no wind') AS n_no_wind,
+  count(*) FILTER (WHERE outcome = 'used') AS n_used
+FROM (SELECT DISTINCT path, year FROM ({FILE_INVENTORY_SQL}) i) f LEFT JOIN r USING (path) GROUP BY year
+"""
+
 ARCHIVE_SQL = {
     "file_inventory": FILE_INVENTORY_SQL,
     "archive_years": ARCHIVE_YEARS_SQL,
@@ -227,6 +240,7 @@ ARCHIVE_SQL = {
     "archive_discovery": ARCHIVE_DISCOVERY_SQL,
     "scan_observations": SCAN_OBSERVATIONS_SQL,
     "scan_pruned": SCAN_PRUNED_SQL,
+    "reconcile_layers": RECONCILE_LAYERS_SQL,
     "refresh_changed_years": REFRESH_CHANGED_YEARS_SQL,
     "core_projection": CORE_PROJECTION_SQL,
     "observation_time": OBSERVATION_TIME_SQL,

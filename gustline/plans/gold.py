@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.operators import gold
 from gustline.operators.observations import drop_unusable_wind
 from gustline.plans.layers import silver_rows
+from gustline.plans.stations import station_master
 from gustline.sources import layers
 from gustline.sources.workspace import new_run_dir
 
@@ -54,14 +57,22 @@ def station_daily(spark: SparkSession, root: str) -> DataFrame:
     return _daily(spark, root)
 
 
-def region_daily(spark: SparkSession, root: str) -> DataFrame:
-    """The gold region-day table: station-day means per state and day."""
-    return gold.region_daily(_daily(spark, root))
+def _regional(spark: SparkSession, root: str, region: Sequence[Column] | None) -> tuple[DataFrame, list[str]]:
+    """Station days and the names of their region columns: the state, or columns over the station master."""
+    if region is None:
+        return _daily(spark, root), ["state"]
+    master = station_master(spark, root)
+    return gold.in_regions(_daily(spark, root), master, region), master.select(*region).columns
+
+
+def region_daily(spark: SparkSession, root: str, region: Sequence[Column] | None = None) -> DataFrame:
+    """The gold region-day table: station-day means per day and state, or another region of the station master."""
+    return gold.region_daily(*_regional(spark, root, region))
 
 
-def region_monthly(spark: SparkSession, root: str) -> DataFrame:
-    """The gold region-month table: station-day means per state and month."""
-    return gold.region_monthly(_daily(spark, root))
+def region_monthly(spark: SparkSession, root: str, region: Sequence[Column] | None = None) -> DataFrame:
+    """The gold region-month table: station-day means per month and state, or another region of the station master."""
+    return gold.region_monthly(*_regional(spark, root, region))
 
 
 def state_wind_ranking(spark: SparkSession, root: str) -> DataFrame:

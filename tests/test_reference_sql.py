@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from gustline.plans import archive, features, gold, increment, layers, reports, siting, stations
+from gustline.plans import archive, features, gold, increment, layers, reconcile, reports, siting, stations
 from gustline.plans.reference_sql import REFERENCE_SQL
 from tests.compare import assert_same_rows
 from tests.conftest import duck_for, table_root
@@ -31,6 +31,7 @@ JOBS = {
         "build_model_table", "time_split")},
     **{name: getattr(reports, name) for name in (
         "late_arrival_report", "repeated_rows_report", "unmatched_stations_report")},
+    "reconcile_layers": reconcile.reconcile_layers,
     "update_gold_increment": increment.update_gold_increment,
     **{name: getattr(siting, name) for name in ("wind_rose", "wind_atlas", "quality_rule_study", "neighbour_check")},
 }

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gustline.operators import siting
+from gustline.operators import gold, siting
 
 
 def test_wind_rose_borders_belong_to_the_clockwise_sector(spark):
@@ -61,3 +61,15 @@ def test_site_assessment_ranks_stations_with_all_twelve_months(spark):
     assert (found["A"].n_hours, found["A"].n_months, found["A"].annual_wind_speed_ms) == (18, 12, pytest.approx(1.25))
     assert found["D"].annual_power_density_wm2 is None and found["D"].weibull_shape > 1
     assert found["E"].weibull_shape is None
+
+
+def test_regional_tables_take_any_region_of_the_master(spark):
+    day = dt.date(2019, 1, 5)
+    daily = spark.createDataFrame([("A", day, "TX", 24, 2.0, 3.0, 8.0), ("B", day, "OK", 12, 4.0, 9.0, 64.0), ("C", day, "TX", 1, 6.0, 6.0, 9.0)],
+                                  "station_id string, day date, state string, n_hours long, mean_wind_speed_ms double, "
+                                  "max_wind_speed_ms double, mean_power_density_wm2 double")
+    master = spark.createDataFrame([("A", "TX", 33.9), ("B", "OK", 33.95), ("C", "TX", 29.0)], "station_id string, state string, latitude double")
+    placed = gold.in_regions(daily, master, [F.floor("latitude").alias("band")])
+    assert sorted(map(tuple, gold.region_daily(placed, ["band"]).collect())) == [(29, day, 1, 1, 6.0, 6.0, 9.0), (33, day, 2, 36, 3.0, 9.0, 36.0)]
+    by_state = gold.region_monthly(gold.in_regions(daily, master, [F.col("state")])).collect()
+    assert sorted((r.state, r.n_stations, r.n_hours) for r in by_state) == [("OK", 1, 12), ("TX", 2, 25)]
