@@ -15,10 +15,10 @@ FIRST_REACH_KM = 75.0
 
 
 def great_circle_km(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> Column:
-    """Distance on a sphere between two points in degrees; exact to the rounding for close points, too."""
+    """Distance on a sphere between two points in degrees, NULL if a number is missing; exact to the rounding for close points, too."""
     half_lat, half_lon = F.sin(F.radians(lat_b - lat_a) / 2), F.sin(F.radians(lon_b - lon_a) / 2)
     chord = half_lat * half_lat + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * half_lon * half_lon
-    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(F.least(chord, F.lit(1.0))))
+    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(F.when(chord > 1, 1.0).otherwise(chord)))
 
 
 def _cell(lat: Column, lon: Column, size_km: float) -> list[Column]:

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from gustline.functions.timecols import epoch_micros_instant, epoch_micros_ntz, report_time
 from gustline.operators.joins import join_dimension
+from gustline.operators.neighbours import great_circle_km
+from gustline.operators.observations import core_projection
 
 MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
@@ -82,3 +84,25 @@ def unmatched_stations_report(unmatched: DataFrame, stations: DataFrame) -> Data
     listed = stations.select(F.col("station_id").alias("station"), F.lit(True).alias("__listed")).distinct()
     joined = join_dimension(per_station, listed, "station", "left")
     return joined.select("station", "n_rows", F.coalesce("__listed", F.lit(False)).alias("in_listing"))
+
+
+def station_position_audit(reports: DataFrame, master: DataFrame) -> DataFrame:
+    """Per master station with reports: how many positions they give, how far off the farthest is, and rows outside its period.
+
+    A position counts if both numbers can be read and lie on the globe.  Rows are
+    first counted by station and position, so distances are taken once for each
+    position, and a station with very many reports is combined before the shuffle.
+    """
+    rows = core_projection(reports).select(
+        F.col("station").alias("station_id"), F.to_date(report_time(F.col("date"))).alias("day"),
+        F.struct("latitude", "longitude").alias("at"))
+    located = F.coalesce(F.col("at.latitude").between(-90, 90) & F.col("at.longitude").between(-180, 180), F.lit(False))
+    listed = master.select("station_id", "begin_date", "end_date", F.col("latitude").alias("listed_latitude"), F.col("longitude").alias("listed_longitude"))
+    outside = (F.col("day") < F.col("begin_date")) | (F.col("day") > F.col("end_date"))
+    by_position = join_dimension(rows, listed, "station_id").groupBy(
+        "station_id", "listed_latitude", "listed_longitude", F.when(located, F.col("at.latitude")).alias("latitude"),
+        F.when(located, F.col("at.longitude")).alias("longitude")).agg(F.count("*").alias("n"), F.count_if(outside).alias("n_outside"))
+    km = great_circle_km(F.col("latitude"), F.col("longitude"), F.col("listed_latitude"), F.col("listed_longitude"))
+    return by_position.groupBy("station_id").agg(
+        F.sum("n").alias("n_rows"), F.coalesce(F.sum(F.when(F.col("latitude").isNotNull(), F.col("n"))), F.lit(0)).alias("n_located"),
+        F.count("latitude").alias("n_positions"), F.max(km).alias("max_distance_km"), F.sum("n_outside").alias("n_outside_period"))

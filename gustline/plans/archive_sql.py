@@ -220,6 +220,22 @@ COLUMN_SPARSITY_SQL = " UNION ALL ".join(
     for c in SPARSITY_COLUMNS
 )
 
+STATION_POSITION_AUDIT_SQL = f"""
+WITH r AS (
+  SELECT station AS station_id, CAST({OBS_TS} AS DATE) AS day, {_decimal('latitude')} AS lat, {_decimal('longitude')} AS lon
+  FROM ({SCAN_OBSERVATIONS_SQL}) s),
+p AS (
+  SELECT m.station_id, coalesce(lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180, false) AS located, lat, lon,
+    day NOT BETWEEN m.begin_date AND m.end_date AS outside, radians(m.latitude) AS lat0, radians(m.longitude) AS lon0
+  FROM r JOIN ({STATION_MASTER_SQL}) m USING (station_id))
+SELECT station_id, count(*) AS n_rows, count(*) FILTER (WHERE located) AS n_located,
+  count(DISTINCT (lat, lon)) FILTER (WHERE located) AS n_positions,
+  max(2 * 6371 * asin(sqrt(least(1, sin((radians(lat) - lat0) / 2) ** 2
+    + cos(lat0) * cos(radians(lat)) * sin((radians(lon) - lon0) / 2) ** 2)))) FILTER (WHERE located) AS max_distance_km,
+  count(*) FILTER (WHERE outside) AS n_outside_period
+FROM p GROUP BY station_id
+"""
+
 RECONCILE_LAYERS_SQL = f"""
 WITH r AS (
   SELECT source_file AS path, CASE
@@ -240,6 +256,7 @@ ARCHIVE_SQL = {
     "archive_discovery": ARCHIVE_DISCOVERY_SQL,
     "scan_observations": SCAN_OBSERVATIONS_SQL,
     "scan_pruned": SCAN_PRUNED_SQL,
+    "station_position_audit": STATION_POSITION_AUDIT_SQL,
     "reconcile_layers": RECONCILE_LAYERS_SQL,
     "refresh_changed_years": REFRESH_CHANGED_YEARS_SQL,
     "core_projection": CORE_PROJECTION_SQL,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gustline.functions.timecols import report_time
 from gustline.operators import reports as rp
 from gustline.operators.observations import drop_unusable_wind
+from gustline.plans.archive import scan_observations
 from gustline.plans.layers import silver_rows
 from gustline.plans.stations import load_stations, station_master
 from gustline.sources import layers, tables
@@ -42,3 +43,8 @@ def unmatched_stations_report(spark: SparkSession, root: str, quarantine_path: s
     path = quarantine_path or new_run_dir(spark, "quarantine")
     layers.write_layer(unmatched, path, partition_by=None)
     return rp.unmatched_stations_report(spark.read.parquet(path), load_stations(spark, root))
+
+
+def station_position_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Master stations whose listed position or period can be held against what their own reports say."""
+    return rp.station_position_audit(scan_observations(spark, root), station_master(spark, root))

@@ -165,3 +165,32 @@ def test_errors_by_state_add_up_to_the_overall_metrics(spark, trained):
         assert sq == pytest.approx(m["n_rows"] * m["rmse"] ** 2, rel=1e-9)
         ab = sum(r["n_rows"] * r["mae"] for r in parts)
         assert ab == pytest.approx(m["n_rows"] * m["mae"], rel=1e-9)
+
+
+def test_state_outlook_weighs_each_station_once(spark):
+    from gustline.plans.stations import station_master
+
+    root = table_root("sf0.001")
+    states = {r["station_id"]: r["state"] for r in station_master(spark, root).collect()}
+    powers: dict = {}
+    for r in models.batch_forecast(spark, root).collect():
+        powers.setdefault((states[r["station_id"]], r["horizon_h"]), []).append(r["predicted_power_density_wm2"])
+    found = {(r["state"], r["horizon_h"]): (r["n_stations"], r["mean_predicted_power_density_wm2"])
+             for r in models.state_power_outlook(spark, root).collect()}
+    assert found.keys() == powers.keys()
+    for key, values in powers.items():
+        assert found[key] == pytest.approx((len(values), np.mean(values)), rel=1e-6)
+
+
+def test_training_run_stores_the_metrics_that_it_returns(spark):
+    root = table_root("sf0.001")
+    store = tempfile.mkdtemp(prefix="store-")
+    found = {(r["model"], r["horizon_h"]): r for r in models.train_forecast_models(spark, root, store).collect()}
+    stored = ms.read_metrics(spark, store, ms.latest_version(spark, store)).collect()
+    assert {(r["model"], r["horizon_h"]): r["rmse"] for r in stored} == {key: r["rmse"] for key, r in found.items()}
+    test = features.split_table(spark, root).where(F.col("split") == "test").toPandas()
+    for h, rows in test.groupby("horizon_h"):
+        assert {m for m, of in found if of == h} == {"persistence", *fc.MODEL_FAMILIES}
+        miss = rows["wind_speed_ms"] - rows["target_wind_speed_ms"]
+        assert found[("persistence", h)]["rmse"] == pytest.approx(math.sqrt((miss * miss).mean()), rel=1e-9)
+        assert found[("persistence", h)]["n_rows"] == len(rows)

@@ -30,7 +30,8 @@ JOBS = {
         "lag_features", "rolling_features", "calendar_features", "horizon_targets",
         "build_model_table", "time_split")},
     **{name: getattr(reports, name) for name in (
-        "late_arrival_report", "repeated_rows_report", "unmatched_stations_report")},
+        "late_arrival_report", "repeated_rows_report", "unmatched_stations_report",
+        "station_position_audit")},
     "reconcile_layers": reconcile.reconcile_layers,
     "update_gold_increment": increment.update_gold_increment,
     **{name: getattr(siting, name) for name in ("wind_rose", "wind_atlas", "quality_rule_study", "neighbour_check")},
