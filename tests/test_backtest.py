@@ -90,3 +90,10 @@ def test_forecast_range_stays_above_zero_and_is_null_without_errors(spark):
     errors = spark.createDataFrame([(24, float(e)) for e in range(-5, 6)], "horizon_h int, error double")
     found = {r.horizon_h: tuple(r)[4:] for r in backtest.forecast_range(forecasts, errors).collect()}
     assert found == {24: (0.0, 5.0, 0.0, pytest.approx(0.5 * 1.225 * 125)), 48: (None,) * 4}
+
+
+def test_empty_tables_give_empty_results(table):
+    nothing = table.limit(0)
+    assert backtest.rolling_backtest(nothing, dt.date(2019, 11, 1), FEATURES).count() == 0
+    assert backtest.compare_feature_sets(nothing.withColumn("split", F.lit("train")), {"speed": ("wind_speed_ms",)}).count() == 0
+    assert exact_quantiles(nothing, "horizon_h", "wind_speed_ms", (0.5,)) == {}

@@ -54,13 +54,13 @@ def test_site_assessment_ranks_stations_with_all_twelve_months(spark):
     def hours(station, months, speed):
         return [(station, "TX", dt.datetime(2019, m, 1, h), speed + h, (speed + h) ** 3) for m in months for h in range(1 + m % 2)]
     rows = hours("B", range(1, 13), 1.0) + hours("A", range(1, 13), 1.0) + hours("C", range(1, 13), 5.0) + hours("D", (1, 2), 9.0) + [
-        ("E", "TX", dt.datetime(2019, 1, 1), 0.0, 0.0)]
+        ("E", "TX", dt.datetime(2019, 1, 1), 0.0, 0.0)] + [("F", "TX", dt.datetime(2019, 1, 1, h), 3.0, 27.0) for h in range(2)]
     table = spark.createDataFrame(rows, "station_id string, state string, hour_ts timestamp_ntz, wind_speed_ms double, power_density_wm2 double")
     found = {r.station_id: r for r in siting.site_assessment(table).collect()}
-    assert {s: r.site_rank for s, r in found.items()} == {"C": 1, "A": 2, "B": 3, "D": None, "E": None}
+    assert {s: r.site_rank for s, r in found.items()} == {"C": 1, "A": 2, "B": 3, "D": None, "E": None, "F": None}
     assert (found["A"].n_hours, found["A"].n_months, found["A"].annual_wind_speed_ms) == (18, 12, pytest.approx(1.25))
     assert found["D"].annual_power_density_wm2 is None and found["D"].weibull_shape > 1
-    assert found["E"].weibull_shape is None
+    assert found["E"].weibull_shape is None and found["F"].weibull_scale is None
 
 
 def test_regional_tables_take_any_region_of_the_master(spark):
