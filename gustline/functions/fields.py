@@ -75,7 +75,7 @@ def _token(tokens: Column, position: int) -> Column:
 
 
 def _well_formed(tokens: Column, n_tokens: int) -> Column:
-    return F.coalesce(F.size(tokens) == n_tokens, F.lit(False))
+    return F.size(tokens) == n_tokens
 
 
 def _tokens_of(rule: FieldRule, tokens: Column | None) -> Column:
@@ -90,8 +90,8 @@ def decode_value(rule: FieldRule, tokens: Column | None = None) -> Column:
     """
     tokens = _tokens_of(rule, tokens)
     token = _token(tokens, rule.value_token)
-    pattern = SIGNED_DIGITS if rule.signed else UNSIGNED_DIGITS
-    usable = _well_formed(tokens, rule.n_tokens) & token.rlike(pattern) & (token != rule.sentinel)
+    digits = SIGNED_DIGITS if rule.signed else UNSIGNED_DIGITS
+    usable = _well_formed(tokens, rule.n_tokens) & token.rlike(rf"^(?!\Q{rule.sentinel}\E\z){digits[1:]}")
     if rule.integral:
         value = token.try_cast("int")
         if rule.scale != 1:
@@ -131,5 +131,16 @@ def in_range(rule: FieldRule) -> Column:
 
 
 def cleaned(rule: FieldRule) -> Column:
-    """The measurement when its flag is accepted and its value is plausible, else NULL."""
-    return F.when(flag_accepted(rule) & in_range(rule), F.col(rule.measurement))
+    """The measurement when its flag is accepted and its value is plausible, else NULL.
+
+    A NULL condition keeps nothing, so it needs no check of its own.  That matters:
+    Spark turns a step's expressions into one Java method, and a long one is only interpreted.
+    """
+    v = F.col(rule.measurement)
+    flags = ",".join(rule.accepted_flags) if rule.accepted_flags else None
+    usable = F.find_in_set(F.col(rule.flag), F.lit(flags).cast("string")) > 0
+    if rule.low is not None:
+        usable = usable & (v >= rule.low)
+    if rule.high is not None:
+        usable = usable & (v <= rule.high)
+    return F.when(usable, v)

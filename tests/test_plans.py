@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 from gustline.operators import observations as obs
 from gustline.plans import features, gold, layers
@@ -46,3 +47,14 @@ def test_bronze_is_written_without_moving_the_reports(spark, tmp_path, monkeypat
     reports = spark.read.parquet(f"{table_root('sf0.001')}/observations.parquet")
     write_layer(obs.bronze(reports), str(tmp_path / "bronze"))
     assert "Exchange" not in plan_text(written[0])
+
+
+def test_station_hours_run_in_methods_that_the_jvm_compiles(spark):
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # else the code is only made while the query runs
+    try:
+        stages = plan_text(gold.station_hourly(spark, table_root("sf0.001")), mode="codegen").split("== Subtree ")[1:]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(re.search(r"maxMethodCodeSize:(\d+)", s)[1]) for s in stages if "partial_avg(wind_speed_ms" in s]
+    assert sizes and max(sizes) < 8000  # HotSpot only interprets longer ones
