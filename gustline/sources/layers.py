@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+# Partitions that a task writes side by side; a scan task holds rows of one or two years.
+OPEN_FILES = 16
+OPEN_FILES_KEY = "spark.sql.maxConcurrentOutputFileWriters"
+
 # Schemas of the persisted layers, used when reading them back so that the
 # partition column keeps its declared type.
 BRONZE_SCHEMA = T.StructType([
@@ -67,7 +74,8 @@ def write_layer(df: DataFrame, path: str, partition_by: str | None = "year", dyn
     ``compact`` first rebalances rows on the partition column, for tables whose
     tasks hold rows of every year, such as those behind an aggregation; adaptive
     execution then writes each year as a few well-sized files.  ``cluster_by``
-    sorts rows within each file.
+    sorts rows within each file.  Other tasks keep a file open for each partition
+    instead of sorting all their rows by it, so their memory does not grow with them.
     """
     if partition_by and compact:
         df = df.hint("rebalance", partition_by)
@@ -78,7 +86,19 @@ def write_layer(df: DataFrame, path: str, partition_by: str | None = "year", dyn
         writer = writer.option("partitionOverwriteMode", "dynamic")
     if partition_by:
         writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
+    with _open_files(df.sparkSession, 0 if cluster_by else OPEN_FILES):
+        writer.parquet(path)
+
+
+@contextmanager
+def _open_files(spark: SparkSession, files: int) -> Iterator[None]:
+    """Let a task write so many partitions side by side; beyond that it sorts the rest of its rows."""
+    before = spark.conf.get(OPEN_FILES_KEY)
+    spark.conf.set(OPEN_FILES_KEY, str(files))
+    try:
+        yield
+    finally:
+        spark.conf.set(OPEN_FILES_KEY, before)
 
 
 def read_layer(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:

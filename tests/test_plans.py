@@ -58,3 +58,13 @@ def test_station_hours_run_in_methods_that_the_jvm_compiles(spark):
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
     sizes = [int(re.search(r"maxMethodCodeSize:(\d+)", s)[1]) for s in stages if "partial_avg(wind_speed_ms" in s]
     assert sizes and max(sizes) < 8000  # HotSpot only interprets longer ones
+
+
+def test_a_layer_is_written_without_sorting_a_task_s_rows(spark, tmp_path):
+    rows = spark.range(100).selectExpr("id", "CAST(2000 + id % 40 AS INT) AS year")
+    write_layer(rows, str(tmp_path / "layer"))
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    runs = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plan = next(p for p in (runs.apply(i).physicalPlanDescription() for i in reversed(range(runs.size()))) if str(tmp_path) in p)
+    assert "WriteFiles" in plan and "Sort" not in plan
+    assert sorted(map(tuple, spark.read.parquet(str(tmp_path / "layer")).collect())) == sorted(map(tuple, rows.collect()))
