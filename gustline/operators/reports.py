@@ -58,14 +58,25 @@ def approx_reporting_stations(usable: DataFrame, rsd: float = 0.01) -> DataFrame
     )
 
 
+def _text_digest(columns: list[str]) -> F.Column:
+    """SHA-256 over several text columns, each led by its length, so that only equal texts (or NULLs) give equal bytes."""
+    parts = [F.coalesce(F.concat(F.length(c).cast("string"), F.lit(":"), F.col(c)), F.lit("-")) for c in columns]
+    return F.unhex(F.sha2(F.concat(*parts), 256))
+
+
 def repeated_rows_report(reports: DataFrame) -> DataFrame:
     """Per source file: rows, distinct rows (all columns, NULLs equal) and repeats.
 
     The first aggregate groups on every column, so exact repeats collapse
     map-side and a file with many repeats spreads by row hash; the second
-    aggregates the much smaller per-row counts by file.
+    aggregates the much smaller per-row counts by file.  Texts other than the
+    file's path are grouped by their SHA-256 digest: nearly all rows are distinct,
+    and a task would otherwise hold the full text of all its rows.
     """
-    per_row = reports.groupBy(*reports.columns).agg(F.count("*").alias("__copies"))
+    texts = [c for c, kind in reports.dtypes if kind == "string" and c != "source_file"]
+    others = [c for c in reports.columns if c not in texts]
+    rows = reports.select(*others, _text_digest(texts).alias("__texts")) if texts else reports
+    per_row = rows.groupBy(*rows.columns).agg(F.count("*").alias("__copies"))
     return per_row.groupBy("source_file").agg(
         F.sum("__copies").cast("long").alias("n_rows"),
         F.count("*").alias("n_distinct"),

@@ -7,6 +7,7 @@ import io
 import re
 
 from gustline.operators import observations as obs
+from gustline.operators.reports import repeated_rows_report
 from gustline.plans import features, gold, layers
 from gustline.sources.layers import write_layer
 from tests.conftest import table_root
@@ -68,3 +69,12 @@ def test_a_layer_is_written_without_sorting_a_task_s_rows(spark, tmp_path):
     plan = next(p for p in (runs.apply(i).physicalPlanDescription() for i in reversed(range(runs.size()))) if str(tmp_path) in p)
     assert "WriteFiles" in plan and "Sort" not in plan
     assert sorted(map(tuple, spark.read.parquet(str(tmp_path / "layer")).collect())) == sorted(map(tuple, rows.collect()))
+
+
+def test_repeated_rows_are_found_without_holding_their_texts(spark):
+    # Texts made up so that they would be equal if the columns were simply joined.
+    rows = [("f", 1, "ab", ""), ("f", 1, "a", "b"), ("f", 1, None, "-"), ("f", 1, "-", None), ("f", 1, "-", None), ("g", 1, None, None)]
+    report = repeated_rows_report(spark.createDataFrame(rows, "source_file string, line_no long, name string, rem string"))
+    assert sorted(map(tuple, report.collect())) == [("f", 5, 4, 1), ("g", 1, 1, 0)]
+    exchanges = [line for line in plan_text(report, mode="simple").splitlines() if "Exchange hashpartitioning" in line]
+    assert exchanges and not any("rem#" in line for line in exchanges)
