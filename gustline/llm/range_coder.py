@@ -53,17 +53,20 @@ class Predictor:
         self.pair = np.zeros(1 << PAIR_BITS, np.int64)
         self.cases = np.full(64, 1.0)  # how often each case occurred
         self.steps, self.seen = 0, []
+        self.each = np.arange(vocabulary + 1)
+        self.free = (1 << FREQUENCY_BITS) - vocabulary
+        self.even = self.each * self.free // vocabulary
         self._refresh()
 
     def _refresh(self) -> None:
-        for ids in self.seen:
-            self.counts += np.bincount(ids, minlength=self.n)
-        self.seen = []
-        total, free = max(1, int(self.counts.sum())), (1 << FREQUENCY_BITS) - self.n
-        even = np.arange(self.n + 1) * free // self.n
-        learned = np.concatenate([[0], np.cumsum(self.counts)]) * free // total if self.counts.any() else even
+        learned = self.even
+        if self.seen:
+            self.counts += np.bincount(np.concatenate(self.seen), minlength=self.n)
+            self.seen = []
+            learned = np.concatenate([[0], np.cumsum(self.counts)])
+            learned = learned * self.free // learned[-1]
         # A share of the frequencies stays even, for ids that have not occurred yet.
-        self.below = (np.arange(self.n + 1) + (learned * 63 + even) // 64).astype(np.uint64)
+        self.below = (self.each + (learned * 63 + self.even) // 64).astype(np.uint64)
         self.frequency = np.diff(self.below)
 
     def predict(self, before: np.ndarray, last: np.ndarray) -> None:
@@ -74,8 +77,8 @@ class Predictor:
         self.named2, self.named1 = self.two >> ID_BITS, self.one >> ID_BITS
         neither, only2, only1, both = self.cases.reshape(4, 16)
         scale, every = 1 << MIX_BITS, neither + only2 + only1 + both
-        share2 = np.clip(((only2 + both) / every * scale).astype(np.int64), 1, scale - 3)
-        share1 = np.clip((only1 / every * scale).astype(np.int64), 1, scale - 1 - share2)
+        share2 = np.minimum(np.maximum(((only2 + both) / every * scale).astype(np.int64), 1), scale - 3)
+        share1 = np.minimum(np.maximum((only1 / every * scale).astype(np.int64), 1), scale - 1 - share2)
         self.end2 = (share2 << FREQUENCY_BITS).astype(np.uint64)
         self.end1 = (share2 + share1 << FREQUENCY_BITS).astype(np.uint64)
         self.rest = (scale - share2 - share1).astype(np.uint64)

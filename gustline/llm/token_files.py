@@ -25,7 +25,7 @@ from gustline.llm.range_coder import decode_block, encode_block
 
 # A block is closed once it has so many ids; its last document stays whole.
 BLOCK_IDS = 1 << 20
-# Words whose ids a worker remembers.
+# A worker remembers the ids of so many words that came last, and of as many before them.
 REMEMBERED = 500_000
 # Letters at a word's start, and what follows them if it is parted from them for sure.
 LETTERS_FIRST = re.compile(r"([^\W\d_]+)([\x00-&(-@\[-`{-\x7f].*)?", re.DOTALL)
@@ -75,22 +75,30 @@ class TextEncoder:
         if not self.words_apart:
             return self._encode(text)
         data = text.encode()
-        if self.folds and not any(s in data.lower() for s in self.special):
+        lower = data.lower() if self.folds else data
+        if self.folds and not any(s in lower for s in self.special):
             if any(m in data for m in MARKS):
                 # The tokenizer composes first: J with a caron stays two characters, j with a caron becomes one.
                 return b"".join(self.memory[w if any(m in w for m in MARKS) else w.lower()] for w in data.split())
-            data = data.lower()
+            data = lower
         return b"".join(map(self.memory.__getitem__, data.split()))
 
 
 class _Memory(dict):
+    """The ids of the latest words; a full memory becomes the earlier one, where words that come again are found."""
+
     def __init__(self, encode):
-        self.encode = encode
+        self.encode, self.earlier = encode, {}
 
     def __missing__(self, word: bytes) -> bytes:
+        ids = self.earlier.get(word)
+        if ids is None:
+            ids = self.encode(word)
         if len(self) >= REMEMBERED:
+            self.earlier = None  # frees its place before the copy takes it
+            self.earlier = self.copy()
             self.clear()
-        ids = self[word] = self.encode(word)
+        self[word] = ids
         return ids
 
 

@@ -70,3 +70,13 @@ def test_words_give_what_they_give_in_whole_texts():
     texts += ["".join(rng.choice(letters + marked) for _ in range(rng.randint(1, 30))) for _ in range(3000)]
     for text in marked + texts:
         assert encoder.encode(text) == np.array(encoder.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), text
+
+
+def test_words_that_come_again_stay_remembered(monkeypatch):
+    monkeypatch.setattr(token_files, "REMEMBERED", 4)
+    encoded = []
+    memory = token_files._Memory(lambda word: encoded.append(word) or word[::-1])
+    for i in range(30):
+        assert (memory[b"the"], memory[b"%d." % i]) == (b"eht", (b"%d." % i)[::-1])
+        assert len(memory) + len(memory.earlier) <= 8
+    assert encoded.count(b"the") == 1
